@@ -1,0 +1,87 @@
+"""Finding clear-text personal data left behind: multi-pattern substring search.
+
+After an erasure run, the subjects' emails must not survive anywhere in the
+rows, including inside free text (a referrer URL, a JSON note).  Searching for
+many patterns at once is done with an Aho-Corasick automaton per Python worker,
+inside an Arrow-batched pandas UDF: one pass over each text, whatever the number
+of patterns.  The pattern set is computed by Spark, counted, and shipped as a
+broadcast variable only below `max_patterns_per_pass`; a larger set is split
+into hash chunks, one pass each, so every pattern is still searched.  Rows whose
+text holds no `@` never reach Python.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fieldveil.functions.json_text import ship_by_value
+
+MAX_PATTERNS_PER_PASS = 200_000
+
+_MATCHERS: dict[int, Callable[[str], bool]] = {}
+
+
+def _matcher(bc) -> Callable[[str], bool]:
+    """Build (once per worker and broadcast) a function text -> contains any pattern."""
+    found = _MATCHERS.get(id(bc))
+    if found is not None:
+        return found
+    patterns = [p for p in bc.value if p]
+    try:
+        import ahocorasick
+    except ImportError:
+        def contains(text: str) -> bool:
+            return any(p in text for p in patterns)
+    else:
+        automaton = ahocorasick.Automaton()
+        for p in patterns:
+            automaton.add_word(p, p)
+        if patterns:
+            automaton.make_automaton()
+
+        def contains(text: str) -> bool:
+            if not patterns:
+                return False
+            for _ in automaton.iter(text):
+                return True
+            return False
+    _MATCHERS[id(bc)] = contains
+    return contains
+
+
+def contains_any(text: Column, patterns_bc) -> Column:
+    """Boolean column: `text` contains at least one broadcast pattern (null text: false)."""
+    ship_by_value()
+
+    @F.pandas_udf("boolean")
+    def search(texts: pd.Series) -> pd.Series:
+        contains = _matcher(patterns_bc)
+        return texts.map(lambda t: bool(t) and contains(t)).astype(bool)
+
+    guarded = F.when(F.instr(text, "@") > 0, text)
+    return F.coalesce(search(guarded), F.lit(False))
+
+
+def rows_containing(df: DataFrame, text: Column, patterns: DataFrame, key_col: str,
+                    max_patterns_per_pass: int = MAX_PATTERNS_PER_PASS) -> DataFrame:
+    """Distinct `key_col` values of rows whose `text` contains a pattern.
+
+    `patterns` has one text column.  It is counted first; chunks of at most
+    `max_patterns_per_pass` patterns are broadcast one at a time.
+    """
+    spark = df.sparkSession
+    col = patterns.columns[0]
+    n = patterns.count()
+    chunks = max(1, -(-n // max_patterns_per_pass))
+    found = None
+    for c in range(chunks):
+        part = patterns if chunks == 1 else patterns.where(F.pmod(F.xxhash64(col), F.lit(chunks)) == c)
+        values = [r[0] for r in part.collect()]
+        bc = spark.sparkContext.broadcast(values)
+        hits = df.where(contains_any(text, bc)).select(key_col)
+        found = hits if found is None else found.unionByName(hits)
+    return found.distinct()

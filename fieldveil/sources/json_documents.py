@@ -2,11 +2,12 @@
 
 A document is one event object or an array of event objects.  Each file's text
 is parsed in one `from_json` call with an array-of-events schema (a single
-object is read as a one-element array) and exploded to one row per event.  A
-file that is not valid JSON, or is neither an object nor an array of objects,
-or cannot be read under the declared types, is malformed as a whole and goes
-to quarantine with its text unchanged; an empty array is valid and gives no
-rows.  A file is a single record, so each one is parsed by one task; files are
+object is read as a one-element array) and exploded to one row per event,
+numbered by its position in the file.  A file that is not valid JSON, or is
+neither an object nor an array of objects, is malformed as a whole: it yields
+one row carrying its raw text in `body` (and null event columns), so a single
+pass gives both the events and the quarantine.  An empty array is valid and
+gives no rows.  A file is one record, so it is parsed by one task; files are
 never split.
 """
 
@@ -14,39 +15,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldveil.sources.json_lines import _retype, _text_schema
 
+DOC_POS = "doc_pos"
+BODY = "body"
 
-def parse_json_documents(df: DataFrame, body_col: str, schema: T.StructType, *,
-                         keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """(events, malformed files) from a column of whole JSON documents.
 
-    events: `keep` columns then the declared columns, one row per event object.
-    malformed: the input rows whose document could not be read.
-    """
-    parse_schema = T.ArrayType(_text_schema(schema), True)
-    body = F.col(body_col)
-    staged = df.withColumn("_events", F.from_json(body, parse_schema, {"mode": "PERMISSIVE"}))
-    valid = F.col("_events").isNotNull() & F.forall("_events", lambda e: e.isNotNull())
-    staged = staged.withColumn("_ok", F.coalesce(valid, F.lit(False)))
-
-    bad = staged.where(~F.col("_ok")).drop("_events", "_ok")
-    exploded = staged.where(F.col("_ok")).select(*[F.col(c) for c in keep], F.explode("_events").alias("_e"))
-    e = F.col("_e")
-    retyped = [_retype(e.getField(f.name), f.dataType) for f in schema.fields]
-    bad_value = F.lit(False)
-    for _, b in retyped:
-        bad_value = bad_value | b
-    cols = [F.col(c) for c in keep] + [t.cast(f.dataType).alias(f.name) for f, (t, _) in zip(schema.fields, retyped)]
-    events = exploded.select(*cols)
-    return events, bad
+def _document_ok(parsed: Column) -> Column:
+    return F.coalesce(parsed.isNotNull() & F.forall(parsed, lambda e: e.isNotNull()), F.lit(False))
+
 
+def read_json_documents(df: DataFrame, body_col: str, schema: T.StructType, *, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per event of each readable document, one row per unreadable document.
 
-def document_is_malformed(body_col: str, schema: T.StructType):
-    """Column: true where the document in `body_col` cannot be read."""
+    Columns: `keep`, doc_pos (0-based position of the event in its file, null
+    for an unreadable file), the declared columns, and body (null for events,
+    the raw text of an unreadable file).
+    """
     parsed = F.from_json(F.col(body_col), T.ArrayType(_text_schema(schema), True), {"mode": "PERMISSIVE"})
-    return ~F.coalesce(parsed.isNotNull() & F.forall(parsed, lambda e: e.isNotNull()), F.lit(False))
+    staged = df.select(*[F.col(c) for c in keep], F.col(body_col).alias("_body"), parsed.alias("_events"))
+    entries = F.when(
+        _document_ok(F.col("_events")),
+        F.transform("_events", lambda e, i: F.struct(i.alias("pos"), e.alias("ev"), F.lit(None).cast("string").alias("raw"))),
+    ).otherwise(F.array(F.struct(F.lit(None).cast("int").alias("pos"),
+                                 F.lit(None).cast(_text_schema(schema)).alias("ev"),
+                                 F.col("_body").alias("raw"))))
+    rows = staged.select(*[F.col(c) for c in keep], F.explode(entries).alias("_x"))
+    ev = F.col("_x.ev")
+    cols = [F.col(c) for c in keep] + [F.col("_x.pos").cast("bigint").alias(DOC_POS)]
+    for f in schema.fields:
+        typed, _ = _retype(ev.getField(f.name), f.dataType)
+        cols.append(typed.cast(f.dataType).alias(f.name))
+    cols.append(F.col("_x.raw").alias(BODY))
+    return rows.select(*cols)
+
+
+def parse_json_documents(df: DataFrame, body_col: str, schema: T.StructType, *,
+                         keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """(events, malformed files): events have `keep` + declared columns;
+    malformed files keep `keep` and body."""
+    rows = read_json_documents(df, body_col, schema, keep=keep)
+    events = rows.where(F.col(BODY).isNull()).select(*keep, *schema.names)
+    bad = rows.where(F.col(BODY).isNotNull()).select(*keep, BODY)
+    return events, bad

@@ -144,12 +144,14 @@ def is_blank(text: Column) -> Column:
 
 
 def parse_json_text(df: DataFrame, text_col: str, schema: T.StructType, *, keep: Sequence[str] = (),
-                    corrupt_col: str = CORRUPT, skip_blank: bool = True) -> DataFrame:
+                    corrupt_col: str = CORRUPT, skip_blank: bool = True, strict_text: bool = True) -> DataFrame:
     """Parse `df[text_col]` (one JSON object per row) into the columns of `schema`.
 
     Output: `keep` columns, the declared columns, then `corrupt_col`, which is
     null on well-formed rows and holds the raw text on malformed ones (whose
     declared columns are all null).  Blank rows are dropped when `skip_blank`.
+    With `strict_text` False, text columns accept any JSON value as its text
+    (as for inferred schemas, where a key holding several types is text).
     """
     text = F.col(text_col)
     src = df.where(~is_blank(text)) if skip_blank else df
@@ -160,7 +162,7 @@ def parse_json_text(df: DataFrame, text_col: str, schema: T.StructType, *, keep:
     p = F.col("_p")
     retyped = [_retype(p.getField(f.name), f.dataType) for f in schema.fields]
     text_schema = _text_schema(schema)
-    suspicious = _literal_like(p, text_schema)
+    suspicious = _literal_like(p, text_schema) if strict_text else F.lit(False)
     wrong_text_type = F.when(suspicious, ~_text_typed(F.try_parse_json(F.col("_text")), schema)).otherwise(F.lit(False))
     malformed = (p.isNull() | p.getField(corrupt_col).isNotNull() | _any([r[1] for r in retyped]) | wrong_text_type)
     staged = staged.withColumn("_bad", malformed)
