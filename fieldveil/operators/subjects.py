@@ -91,6 +91,10 @@ def flag_subjects(events: DataFrame, subjects: DataFrame, *, event_key: str = "u
     n_subjects = subjects.count()
     if n_subjects <= broadcast_limit:
         joined = events.join(F.broadcast(subj), F.col(event_key) == F.col("_subject_id"), how)
+    elif events.isStreaming:
+        # A stream cannot be sampled for hot keys up front; AQE is off for
+        # streams, so this is a plain shuffle join on the key.
+        joined = events.join(subj, F.col(event_key) == F.col("_subject_id"), how)
     else:
         hot = _hot_keys(events, event_key, hot_sample_fraction, hot_min_share, max_hot_keys, seed=17)
         is_hot = F.col(event_key).isin(hot) if hot else F.lit(False)

@@ -167,3 +167,91 @@ def approx_subjects_daily(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 def field_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each configured field rule with its trimmed path and validation status."""
     return validate_field_rules(table(spark, data_dir, "field_rules"), user_events(spark, data_dir).schema)
+
+
+# -- reference SQL (DuckDB, tables as views under their names) --------------------------------
+
+_SUBJECTS = "subjects AS (SELECT DISTINCT uuid FROM erasure_requests WHERE uuid IS NOT NULL)"
+_UTC_DATE = "(({ts}) AT TIME ZONE 'UTC')::DATE"
+
+RUN_REPORT_SQL = f"""
+WITH {_SUBJECTS},
+flagged AS (SELECT e.uuid, s.uuid IS NOT NULL AS f FROM user_events e LEFT JOIN subjects s ON e.uuid = s.uuid)
+SELECT count(*) AS events_read, count(*) FILTER (WHERE f) AS events_flagged,
+       count(*) FILTER (WHERE uuid IS NULL) AS null_uuid_events,
+       (SELECT count(*) FROM erasure_requests) AS request_rows,
+       (SELECT count(*) FROM subjects) AS subjects,
+       count(DISTINCT uuid) FILTER (WHERE f) AS subjects_with_events
+FROM flagged
+"""
+
+ERASURE_AUDIT_SQL = """
+WITH asked AS (SELECT uuid, count(*) AS request_rows, min(requested_at) AS first_requested_at,
+                      max(requested_at) AS last_requested_at
+               FROM erasure_requests WHERE uuid IS NOT NULL GROUP BY uuid),
+found AS (SELECT uuid, count(*) AS events_flagged, min(event_ts) AS first_event_ts, max(event_ts) AS last_event_ts
+          FROM user_events WHERE uuid IN (SELECT uuid FROM asked) GROUP BY uuid)
+SELECT a.uuid, a.request_rows, a.first_requested_at, a.last_requested_at,
+       coalesce(f.events_flagged, 0) AS events_flagged, f.first_event_ts, f.last_event_ts
+FROM asked a LEFT JOIN found f ON a.uuid = f.uuid
+"""
+
+AFFECTED_PARTITIONS_SQL = f"""
+WITH {_SUBJECTS}
+SELECT {_UTC_DATE.format(ts="e.event_ts")} AS event_date, count(*) AS rows,
+       count(s.uuid) AS flagged_rows
+FROM user_events e LEFT JOIN subjects s ON e.uuid = s.uuid
+GROUP BY 1 HAVING count(s.uuid) > 0
+"""
+
+LATE_ARRIVALS_BY_DAY_SQL = f"""
+SELECT {_UTC_DATE.format(ts="event_ts")} AS event_date, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_ts) > 3600000000) AS late_rows,
+       max(epoch_us(received_at) - epoch_us(event_ts)) / 1000000.0 AS max_delay_seconds
+FROM user_events GROUP BY 1
+"""
+
+HOT_USER_REPORT_SQL = """
+WITH total AS (SELECT count(*) AS n FROM user_events),
+per AS (SELECT uuid, count(*) AS events FROM user_events WHERE uuid IS NOT NULL GROUP BY uuid)
+SELECT uuid, events, events / (SELECT n FROM total) AS share
+FROM per WHERE events >= 0.01 * (SELECT n FROM total)
+"""
+
+REQUESTS_NORMALIZATION_REPORT_SQL = """
+WITH r AS (SELECT request_id, uuid, lower(regexp_replace(uuid, '^\\s+|\\s+$', '', 'g')) AS normalized_uuid
+           FROM erasure_requests WHERE uuid IS NOT NULL)
+SELECT request_id, uuid, normalized_uuid FROM r
+WHERE NOT EXISTS (SELECT 1 FROM user_events e WHERE e.uuid = r.uuid)
+  AND EXISTS (SELECT 1 FROM user_events e WHERE e.uuid = r.normalized_uuid)
+"""
+
+MATCH_REQUESTS_BY_EMAIL_SQL = """
+WITH r AS (SELECT request_id, email, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS ne
+           FROM erasure_requests WHERE uuid IS NULL AND email IS NOT NULL),
+e AS (SELECT DISTINCT uuid, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS ne
+      FROM user_events WHERE uuid IS NOT NULL AND email IS NOT NULL)
+SELECT DISTINCT r.request_id, r.email, e.uuid AS matched_uuid
+FROM r LEFT JOIN e ON r.ne = e.ne AND r.ne <> ''
+"""
+
+VALIDATE_FIELD_RULES_SQL = """
+WITH known(path) AS (VALUES ('event_id'), ('uuid'), ('email'), ('meta'), ('meta.city'), ('meta.latitude'),
+    ('meta.longitude'), ('meta.os'), ('meta.geo'), ('meta.geo.zip'), ('meta.geo.country'), ('card'),
+    ('card.last4Digits'), ('card.brand'), ('card.expiry'), ('confidence_score'), ('user_initiated'),
+    ('learn_languages'), ('attempts'), ('items'), ('items.sku'), ('items.name'), ('items.quantity'),
+    ('items.price'), ('attributes'), ('context'), ('event_type'), ('app_version'), ('event_ts'), ('received_at')),
+r AS (SELECT rule_id, regexp_replace(field_path, '^\\s+|\\s+$', '', 'g') AS path, coalesce(enabled, false) AS enabled
+      FROM field_rules),
+k AS (SELECT r.*, (path IN (SELECT path FROM known) OR path LIKE 'context.%'
+        OR (path LIKE 'attributes.%' AND length(path) > 11 AND position('.' IN substr(path, 12)) = 0)) AS known
+      FROM r),
+live AS (SELECT * FROM k WHERE enabled AND known)
+SELECT rule_id, path,
+  CASE WHEN NOT enabled THEN 'disabled'
+       WHEN NOT known THEN 'unknown'
+       WHEN EXISTS (SELECT 1 FROM live l WHERE l.path = k.path AND l.rule_id < k.rule_id) THEN 'duplicate'
+       WHEN EXISTS (SELECT 1 FROM live l WHERE starts_with(k.path, l.path || '.')) THEN 'absorbed'
+       ELSE 'ok' END AS status
+FROM k
+"""

@@ -178,3 +178,141 @@ def hash_card(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attributes map hashed value by value, keys kept."""
     return _every_row(spark, data_dir, "attributes")
+
+
+# -- reference SQL (DuckDB, tables as views under their names) --------------------------------
+# Draws are keyed exactly as in `fieldveil.functions.draws`: the first 13 hex
+# digits of SHA-256("seed|label|event_id") divided by 2^52.
+
+def _draw_sql(label: str, key: str = "event_id") -> str:
+    return f"(('0x' || substr(sha256('0|{label}|' || {key}::VARCHAR), 1, 13))::BIGINT / 4503599627370496::DOUBLE)"
+
+
+def _seven_field_select(flag: str, unmatched_null: bool = False, skip_falsy: bool = False,
+                        uuid_hashed: bool = False) -> str:
+    other = "NULL" if unmatched_null else None
+
+    def case(new: str, old: str) -> str:
+        return f"CASE WHEN {flag} THEN {new} ELSE {other or old} END"
+
+    def nested(new: str, old: str, falsy: str) -> str:
+        return f"CASE WHEN {falsy} THEN {old} ELSE {new} END" if skip_falsy else new
+
+    city = nested("sha256(meta.city)", "meta.city", "meta.city = ''")
+    lat = nested(f"CASE WHEN meta.latitude IS NOT NULL THEN {_draw_sql('meta.latitude')} END", "meta.latitude",
+                 "meta.latitude = 0")
+    last4 = nested("sha256(card.last4Digits)", "card.last4Digits", "card.last4Digits = ''")
+    meta = (f"CASE WHEN meta IS NULL THEN NULL ELSE struct_pack(city := {city}, latitude := {lat}, "
+            f"longitude := meta.longitude, os := meta.os, geo := meta.geo) END")
+    card = (f"CASE WHEN card IS NULL THEN NULL ELSE struct_pack(last4Digits := {last4}, brand := card.brand, "
+            f"expiry := card.expiry) END")
+    uuid = case("sha256(uuid)", "uuid") if uuid_hashed else "uuid"
+    return f"""event_id, {uuid} AS uuid,
+  {case("sha256(email)", "email")} AS email,
+  {case(meta, "meta")} AS meta,
+  {case(card, "card")} AS card,
+  {case(f"CASE WHEN confidence_score IS NOT NULL THEN {_draw_sql('confidence_score')} END", "confidence_score")} AS confidence_score,
+  {case(f"CASE WHEN user_initiated IS NOT NULL THEN {_draw_sql('user_initiated')} >= 0.5 END", "user_initiated")} AS user_initiated,
+  {case("list_transform(learn_languages, lambda x: sha256(x))", "learn_languages")} AS learn_languages,
+  attempts, items, attributes, context, event_type, app_version, event_ts, received_at"""
+
+
+def _seven_field_sql(subjects_cte: str, **kw) -> str:
+    return f"""
+WITH {subjects_cte},
+flagged AS (SELECT e.*, s.uuid IS NOT NULL AS _flagged FROM user_events e LEFT JOIN subjects s ON e.uuid = s.uuid)
+SELECT {_seven_field_select("_flagged", **kw)}
+FROM flagged
+"""
+
+
+_REQUESTED = "subjects AS (SELECT DISTINCT uuid FROM erasure_requests WHERE uuid IS NOT NULL)"
+_CLOSED = "subjects AS (SELECT DISTINCT account_uuid AS uuid FROM account_closures WHERE account_uuid IS NOT NULL)"
+_EITHER = ("subjects AS (SELECT uuid FROM erasure_requests WHERE uuid IS NOT NULL "
+           "UNION SELECT account_uuid FROM account_closures WHERE account_uuid IS NOT NULL)")
+
+ANONYMIZE_EVENTS_SQL = _seven_field_sql(_REQUESTED)
+ANONYMIZE_CLOSED_ACCOUNTS_SQL = _seven_field_sql(_CLOSED)
+ANONYMIZE_ALL_SUBJECTS_SQL = _seven_field_sql(_EITHER)
+ANONYMIZE_UNMATCHED_NULL_SQL = _seven_field_sql(_REQUESTED, unmatched_null=True)
+ANONYMIZE_SKIP_FALSY_NESTED_SQL = _seven_field_sql(_REQUESTED, skip_falsy=True)
+ANONYMIZE_WITH_USER_ID_SQL = _seven_field_sql(_REQUESTED, uuid_hashed=True)
+
+ANONYMIZE_ARRAY_OF_STRUCTS_SQL = f"""
+WITH {_REQUESTED}
+SELECT e.event_id,
+  CASE WHEN s.uuid IS NOT NULL THEN list_transform(e.items, lambda x: CASE WHEN x IS NULL THEN NULL ELSE
+    struct_pack(sku := sha256(x.sku), name := x.name, quantity := x.quantity, price := x.price) END)
+  ELSE e.items END AS items
+FROM user_events e LEFT JOIN subjects s ON e.uuid = s.uuid
+"""
+
+ANONYMIZE_DEEP_PATH_SQL = f"""
+WITH {_REQUESTED}
+SELECT e.event_id,
+  CASE WHEN s.uuid IS NOT NULL AND e.meta IS NOT NULL THEN struct_pack(city := e.meta.city,
+    latitude := e.meta.latitude, longitude := e.meta.longitude, os := e.meta.os,
+    geo := CASE WHEN e.meta.geo IS NULL THEN NULL ELSE
+      struct_pack(zip := sha256(e.meta.geo.zip), country := e.meta.geo.country) END)
+  ELSE e.meta END AS meta
+FROM user_events e LEFT JOIN subjects s ON e.uuid = s.uuid
+"""
+
+PROJECT_PATHS_SQL = f"""
+WITH {_REQUESTED}
+SELECT e.event_id, e.uuid, sha256(e.email) AS email, sha256(e.meta.city) AS meta_city,
+  sha256(e.card.last4Digits) AS card_last4Digits,
+  CASE WHEN e.meta.latitude IS NOT NULL THEN {_draw_sql('meta.latitude', 'e.event_id')} END AS meta_latitude,
+  CASE WHEN e.confidence_score IS NOT NULL THEN {_draw_sql('confidence_score', 'e.event_id')} END AS confidence_score,
+  CASE WHEN e.user_initiated IS NOT NULL THEN {_draw_sql('user_initiated', 'e.event_id')} >= 0.5 END AS user_initiated,
+  list_transform(e.learn_languages, lambda x: sha256(x)) AS learn_languages
+FROM user_events e JOIN subjects s ON e.uuid = s.uuid
+"""
+
+PREVIEW_EXAMPLES_SQL = f"""
+WITH {_REQUESTED},
+flagged AS (SELECT e.* FROM user_events e JOIN subjects s ON e.uuid = s.uuid),
+per_field AS (
+  SELECT 'email' AS field, event_id, uuid FROM flagged WHERE email IS NOT NULL
+  UNION ALL SELECT 'meta.city', event_id, uuid FROM flagged WHERE meta.city IS NOT NULL
+  UNION ALL SELECT 'card.last4Digits', event_id, uuid FROM flagged WHERE card.last4Digits IS NOT NULL
+  UNION ALL SELECT 'meta.latitude', event_id, uuid FROM flagged WHERE meta.latitude IS NOT NULL
+  UNION ALL SELECT 'confidence_score', event_id, uuid FROM flagged WHERE confidence_score IS NOT NULL
+  UNION ALL SELECT 'user_initiated', event_id, uuid FROM flagged WHERE user_initiated IS NOT NULL
+  UNION ALL SELECT 'learn_languages', event_id, uuid FROM flagged WHERE learn_languages IS NOT NULL),
+keys AS (SELECT field, event_id, min(uuid) AS uuid FROM per_field GROUP BY field, event_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY field ORDER BY event_id) AS rn FROM keys)
+SELECT field, event_id, uuid FROM ranked WHERE rn <= 5
+"""
+
+ANONYMIZE_STRING_SQL = "SELECT event_id, sha256(email) AS email_hash FROM user_events"
+
+ANONYMIZE_FLOAT_SQL = f"""
+SELECT event_id, CASE WHEN confidence_score IS NOT NULL THEN {_draw_sql('confidence_score')} END AS confidence_score
+FROM user_events
+"""
+
+ANONYMIZE_INTEGER_SQL = f"""
+SELECT event_id, CASE WHEN attempts IS NOT NULL THEN ({_draw_sql('attempts')} >= 0.5)::BIGINT END AS attempts
+FROM user_events
+"""
+
+ANONYMIZE_BOOLEAN_SQL = f"""
+SELECT event_id, CASE WHEN user_initiated IS NOT NULL THEN {_draw_sql('user_initiated')} >= 0.5 END AS user_initiated
+FROM user_events
+"""
+
+ANONYMIZE_ARRAY_SQL = "SELECT event_id, list_transform(learn_languages, lambda x: sha256(x)) AS learn_languages FROM user_events"
+
+ANONYMIZE_STRUCT_SQL = """
+SELECT event_id, CASE WHEN card IS NULL THEN NULL ELSE struct_pack(last4Digits := sha256(card.last4Digits),
+  brand := sha256(card.brand), expiry := sha256(card.expiry)) END AS card
+FROM user_events
+"""
+
+ANONYMIZE_MAP_SQL = """
+SELECT event_id, CASE WHEN attributes IS NULL THEN NULL ELSE
+  map_from_entries(list_transform(map_entries(attributes), lambda e: struct_pack(key := e.key, value := sha256(e.value))))
+  END AS attributes
+FROM user_events
+"""

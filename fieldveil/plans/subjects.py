@@ -90,3 +90,49 @@ def subject_event_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     both = events.unionByName(requests).where(F.col("uuid").isNotNull())
     return both.groupBy("uuid").agg(F.sum("e").cast("bigint").alias("events"),
                                     F.sum("r").cast("bigint").alias("request_rows"))
+
+
+# -- reference SQL (DuckDB, tables as views under their names) --------------------------------
+
+SUBJECTS_CTE = "subjects AS (SELECT DISTINCT uuid FROM erasure_requests WHERE uuid IS NOT NULL)"
+
+SUBJECT_SET_SQL = "SELECT DISTINCT uuid, 1 AS in_source_ids FROM erasure_requests WHERE uuid IS NOT NULL"
+
+SUBJECT_NON_NULL_SQL = "SELECT request_id, uuid FROM erasure_requests WHERE uuid IS NOT NULL"
+
+JOIN_SAME_KEY_SQL = f"""
+WITH {SUBJECTS_CTE}
+SELECT e.event_id, e.uuid, CASE WHEN s.uuid IS NOT NULL THEN 1 END AS in_source_ids
+FROM user_events e LEFT JOIN subjects s ON e.uuid = s.uuid
+"""
+
+JOIN_DIFFERENT_KEYS_SQL = """
+WITH closed AS (SELECT DISTINCT account_uuid FROM account_closures WHERE account_uuid IS NOT NULL)
+SELECT e.event_id, e.uuid, c.account_uuid, CASE WHEN c.account_uuid IS NOT NULL THEN 1 END AS in_source_ids
+FROM user_events e LEFT JOIN closed c ON e.uuid = c.account_uuid
+"""
+
+SUBJECT_EVENTS_SEMI_SQL = f"""
+WITH {SUBJECTS_CTE}
+SELECT * FROM user_events e WHERE e.uuid IN (SELECT uuid FROM subjects)
+"""
+
+NON_SUBJECT_EVENTS_ANTI_SQL = f"""
+WITH {SUBJECTS_CTE}
+SELECT * FROM user_events e WHERE e.uuid IS NULL OR e.uuid NOT IN (SELECT uuid FROM subjects)
+"""
+
+SUBJECTS_WITHOUT_EVENTS_SQL = """
+SELECT uuid, count(*) AS request_rows, min(requested_at) AS first_requested_at
+FROM erasure_requests r
+WHERE uuid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM user_events e WHERE e.uuid = r.uuid)
+GROUP BY uuid
+"""
+
+SUBJECT_EVENT_COVERAGE_SQL = """
+WITH ev AS (SELECT uuid, count(*) AS events FROM user_events WHERE uuid IS NOT NULL GROUP BY uuid),
+     rq AS (SELECT uuid, count(*) AS request_rows FROM erasure_requests WHERE uuid IS NOT NULL GROUP BY uuid)
+SELECT coalesce(ev.uuid, rq.uuid) AS uuid, coalesce(ev.events, 0) AS events,
+       coalesce(rq.request_rows, 0) AS request_rows
+FROM ev FULL OUTER JOIN rq ON ev.uuid = rq.uuid
+"""

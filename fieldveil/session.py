@@ -85,6 +85,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
+    """Full paths of the files directly under `path` ending with `suffix`."""
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().toString() for st in fs.listStatus(p)
+                  if st.isFile() and st.getPath().getName().endswith(suffix))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
     """Read a dataset, or an empty frame with `schema` when nothing was written."""
     if path_exists(spark, path):
