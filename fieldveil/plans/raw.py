@@ -57,7 +57,7 @@ def scan_json_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: lines, blank lines, malformed lines, events and distinct users."""
     lines = event_lines(spark, data_dir).withColumn("blank", is_blank(F.col("line")))
-    parsed = parse_json_text(lines, "line", event_schema("uuid"), keep=("source_file", "blank"), skip_blank=False)
+    parsed = parse_json_text(lines, "line", DECLARED_EVENT, keep=("source_file", "blank"), skip_blank=False)
     good = ~F.col("blank") & F.col(CORRUPT).isNull()
     return parsed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
