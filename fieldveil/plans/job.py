@@ -9,16 +9,19 @@ preview a few rewritten values per field and report counts and elapsed time.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldveil.functions.draws import row_key_column
 from fieldveil.operators.preview import preview_examples
 from fieldveil.operators.rewrite import FLAG, JSON_OK, anonymize_fields
 from fieldveil.operators.subjects import DEFAULT_BROADCAST_LIMIT, flag_subjects, subject_ids
 from fieldveil.session import log, timed
+from fieldveil.sources.files import drop_malformed, read_json_files
+from fieldveil.sources.json_lines import CORRUPT
 from fieldveil.sources.schemas import SEVEN_FIELDS
 
 
@@ -53,6 +56,9 @@ class JobSpec:
     sample_fraction: keep each id-source row with this probability first
     (the original job's 30% sample); None keeps every subject.
     unmatched / skip_falsy_nested: literal-compatibility switches.
+    provenance_col: column receiving each event's source file (None: none).
+    events_schema: declared schema for the events (None: inferred from JSON);
+    with one, malformed records go to quarantine_path and not to the output.
     """
 
     events_path: str
@@ -72,21 +78,31 @@ class JobSpec:
     skip_falsy_nested: bool = False
     json_columns: tuple[str, ...] = ()
     preview_rows: int = 5
-    extra: dict = field(default_factory=dict)
+    provenance_col: str | None = "filename"
+    events_schema: T.StructType | None = None
+    quarantine_path: str | None = None
 
 
-def _read(spark: SparkSession, path: str, fmt: str, multiline: bool) -> DataFrame:
+def _read(spark: SparkSession, path: str, fmt: str, multiline: bool, schema=None,
+          provenance: str | None = None) -> DataFrame:
     if fmt == "parquet":
-        return spark.read.parquet(path)
+        df = spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
+        return df.withColumn(provenance, F.col("_metadata.file_path")) if provenance else df
     if fmt == "json":
-        return spark.read.option("multiLine", multiline).json(path)
+        return read_json_files(spark, path, schema, multiline=multiline, provenance=provenance)
     raise ValueError(f"unsupported input format {fmt!r}")
 
 
 def run_job(spark: SparkSession, spec: JobSpec) -> dict:
     """Run the erasure job end to end; returns the report (counts, seconds, preview)."""
     with timed("erasure job") as clock:
-        events = _read(spark, spec.events_path, spec.input_format, spec.multiline)
+        events = _read(spark, spec.events_path, spec.input_format, spec.multiline, spec.events_schema,
+                       spec.provenance_col)
+        if spec.events_schema is not None and spec.input_format == "json":
+            bad = events.where(~_well_formed(events))
+            if spec.quarantine_path:
+                bad.write.mode("errorifexists").parquet(spec.quarantine_path)
+            events = drop_malformed(events)
         ids = _read(spark, spec.subjects_path, spec.input_format, spec.multiline)
         subjects = subject_ids(ids, spec.subject_key, sample_fraction=spec.sample_fraction, seed=spec.seed)
         flagged = flag_subjects(events, subjects, event_key=spec.event_key, subject_key=spec.subject_key)
@@ -107,6 +123,12 @@ def run_job(spark: SparkSession, spec: JobSpec) -> dict:
     return {"report": report, "preview": preview}
 
 
+def _well_formed(df: DataFrame):
+    if CORRUPT in df.columns:
+        return F.col(CORRUPT).isNull()
+    return F.col("body").isNull()
+
+
 def _observe(df: DataFrame, exprs):
     from pyspark.sql import Observation
     obs = Observation("erasure_counts")
