@@ -162,8 +162,13 @@ def parse_json_text(df: DataFrame, text_col: str, schema: T.StructType, *, keep:
     p = F.col("_p")
     retyped = [_retype(p.getField(f.name), f.dataType) for f in schema.fields]
     text_schema = _text_schema(schema)
-    suspicious = _literal_like(p, text_schema) if strict_text else F.lit(False)
-    wrong_text_type = F.when(suspicious, ~_text_typed(F.try_parse_json(F.col("_text")), schema)).otherwise(F.lit(False))
+    if strict_text and _has_text(schema):
+        # The text is parsed a second time (as a variant) only for suspicious
+        # rows, once, in its own projection that the checks below reference.
+        staged = staged.withColumn("_v", F.when(_literal_like(p, text_schema), F.try_parse_json(F.col("_text"))))
+        wrong_text_type = F.col("_v").isNotNull() & ~_text_typed(F.col("_v"), schema)
+    else:
+        wrong_text_type = F.lit(False)
     malformed = (p.isNull() | p.getField(corrupt_col).isNotNull() | _any([r[1] for r in retyped]) | wrong_text_type)
     staged = staged.withColumn("_bad", malformed)
 
