@@ -99,7 +99,7 @@ def replace_in_place(spark: SparkSession, root: str, subjects: DataFrame, *, fie
         part = stored.where(F.col(DAY).cast("string").isin(day_values))
         flagged = flag_subjects(part, subjects, event_key=event_key)
         out = anonymize_fields(flagged, fields, row_key=row_key_column(row_key), seed=seed).drop(FLAG)
-        out.write.mode("overwrite").partitionBy(DAY).parquet(staging)
+        out.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(staging)
 
         before = {str(r[0]): r[1] for r in part.groupBy(DAY).count().collect()}
         after = {str(r[0]): r[1] for r in
@@ -148,7 +148,8 @@ def read_stored(spark: SparkSession, root: str) -> DataFrame:
 
 def store_by_day(events: DataFrame, root: str, time_col: str = "event_ts") -> None:
     """Lay an event table out by UTC day of `time_col` (the layout the in-place jobs expect)."""
-    events.withColumn(DAY, utc_date(F.col(time_col))).write.partitionBy(DAY).parquet(root)
+    staged = events.withColumn(DAY, utc_date(F.col(time_col)))
+    staged.hint("rebalance", DAY).write.partitionBy(DAY).parquet(root)
 
 
 def _utc_midnight(day: str, days_after: int = 0):
@@ -188,7 +189,7 @@ def anonymize_day_by_day(spark: SparkSession, events: DataFrame, subjects: DataF
         batch = anonymized.where(
             (F.col(time_col) >= _utc_midnight(lo)) & (F.col(time_col) < _utc_midnight(hi, days_after=1))
         ).withColumn(DAY, day_col.cast("string")).where(F.col(DAY).isin(group))
-        batch.write.mode("overwrite").partitionBy(DAY).parquet(staging)
+        batch.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(staging)
         for d in group:
             src = _day_dir(staging, d)
             if path_exists(spark, src):

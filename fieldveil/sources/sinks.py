@@ -34,8 +34,18 @@ STATUS = "status"
 
 
 def write_dataset(df: DataFrame, path: str, fmt: str = "parquet", *, partition_by: Sequence[str] = (),
-                  mode: str = "errorifexists", max_records_per_file: int | None = None) -> None:
-    """Write `df` to `path` (any Hadoop URI) as Parquet or JSON lines."""
+                  mode: str = "errorifexists", max_records_per_file: int | None = None,
+                  rebalance: bool = True) -> None:
+    """Write `df` to `path` (any Hadoop URI) as Parquet or JSON lines.
+
+    A partitioned write is first rebalanced on its partition columns (the
+    REBALANCE hint): one shuffle after which adaptive execution gives each
+    folder its rows in a few right-sized tasks, splitting a hot folder over
+    several tasks and merging small ones.  Without it every input task would
+    write one small file into every folder it touches.
+    """
+    if partition_by and rebalance:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -129,16 +139,20 @@ def time_partition_columns(ts: Column, granularity: str = "hour") -> dict[str, C
 
 
 def write_time_partitioned(df: DataFrame, path: str, time_col: str, granularity: str = "hour",
-                           fmt: str = "parquet", max_records_per_file: int | None = 1_000_000) -> list[str]:
+                           fmt: str = "parquet", max_records_per_file: int | None = 1_000_000,
+                           rebalance: bool = True) -> list[str]:
     """Write `df` laid out by UTC year/month/day[/hour[/minute]] of `time_col`.
 
-    No shuffle is added: each task writes one file per time bucket it holds
-    (event data usually arrives clustered by time), and `maxRecordsPerFile`
+    Rows are rebalanced on the time buckets first (see `write_dataset`): late
+    rows are spread over many arrival batches, so without it each task would
+    write a small file into each hour it touches.  `rebalance=False` skips the
+    shuffle for input already clustered by event time.  `maxRecordsPerFile`
     bounds file size.  Returns the partition column names.
     """
     parts = time_partition_columns(F.col(time_col), granularity)
     staged = df.withColumns(parts)
-    write_dataset(staged, path, fmt, partition_by=tuple(parts), max_records_per_file=max_records_per_file)
+    write_dataset(staged, path, fmt, partition_by=tuple(parts), max_records_per_file=max_records_per_file,
+                  rebalance=rebalance)
     return list(parts)
 
 
