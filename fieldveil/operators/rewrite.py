@@ -112,15 +112,14 @@ def anonymize_fields(df: DataFrame, fields: Iterable[str], *, flag_col: str = FL
         if p.kind == "json":
             json_paths.setdefault(p.root, []).append(p.inner)
     ok_terms: list[Column] = []
-    result_cols: dict[str, str] = {}
     staged = df
     for root, inner in json_paths.items():
         if root in exprs:
             raise ValueError(f"column {root!r} is listed both whole and by JSON key")
         tmp = f"_json_{root}"
-        result_cols[root] = tmp
         staged = staged.withColumn(
-            tmp, json_rewrite_column(F.when(flagged, F.col(root)), row_key, inner, root, encoding, seed)
+            tmp, json_rewrite_column(F.when(flagged, F.col(root)),
+                                     None if row_key is None else F.when(flagged, row_key), inner, root, encoding, seed)
         )
         ok_terms.append(F.coalesce(F.col(f"{tmp}.ok"), F.lit(True)))
         changed = F.col(f"{tmp}.changed")

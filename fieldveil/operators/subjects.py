@@ -7,7 +7,9 @@ is never shuffled.  Beyond that the join is a shuffle join salted on hot keys:
 one user (a load-test account, say) may own a third of all events, and without
 salt every one of those rows would land in a single reduce task.  Hot keys are
 found from a sample of the event keys (a bounded list), their events are spread
-over `salt_buckets` buckets, and their subject rows are replicated to match.
+over `salt_buckets` buckets by a hash of the row (deterministic, so a retried
+task sends every row to the same bucket), and their subject rows are
+replicated to match.
 Rows are never dropped or capped; the salt only decides where a row is joined.
 """
 
@@ -17,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldveil.operators.rewrite import FLAG
 
@@ -56,6 +59,17 @@ def union_subjects(*sources: DataFrame, key: str = "uuid", flag_col: str = FLAG)
     return df.where(F.col(key).isNotNull()).distinct().select(key, F.lit(1).alias(flag_col))
 
 
+def _hashable(dtype: T.DataType) -> bool:
+    """Maps cannot be hashed by Spark; everything else can."""
+    if isinstance(dtype, T.MapType):
+        return False
+    if isinstance(dtype, T.StructType):
+        return all(_hashable(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return _hashable(dtype.elementType)
+    return True
+
+
 def _hot_keys(events: DataFrame, key: str, sample_fraction: float, min_share: float, max_keys: int,
               seed: int) -> list:
     """Keys holding at least `min_share` of a sample of the events (bounded list)."""
@@ -98,7 +112,8 @@ def flag_subjects(events: DataFrame, subjects: DataFrame, *, event_key: str = "u
     else:
         hot = _hot_keys(events, event_key, hot_sample_fraction, hot_min_share, max_hot_keys, seed=17)
         is_hot = F.col(event_key).isin(hot) if hot else F.lit(False)
-        hash_cols = [F.col(c) for c in (salt_columns or events.columns)]
+        hash_cols = [F.col(c) for c in (salt_columns or
+                                        [f.name for f in events.schema.fields if _hashable(f.dataType)])]
         salted_events = events.withColumn(
             _SALT, F.when(is_hot, F.pmod(F.xxhash64(*hash_cols), F.lit(salt_buckets))).otherwise(F.lit(0))
         )

@@ -89,9 +89,9 @@ def residual_pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
                       .where(F.col("watched").isNotNull() & (F.col("watched") != "")).distinct())
     after = anonymize_fields(flagged, SEVEN_FIELDS, row_key=row_key_column(EVENT_ROW_KEY))
 
-    by_email = (after.select("event_id", F.lower(F.btrim(F.col("email"), F.lit(" \t"))).alias("watched"))
-                     .join(watched, "watched", "left_semi")
-                     .select("event_id", F.lit("email").alias("location")))
+    emails = after.select("event_id", F.lower(F.btrim(F.col("email"), F.lit(" \t"))).alias("watched"))
+    by_email = (subject_events(emails, subject_ids(watched, "watched"), event_key="watched")
+                .select("event_id", F.lit("email").alias("location")))
     values = F.array_join(F.transform(F.map_values(F.col("attributes")), lambda v: F.lower(v)), "\u0000")
     in_attributes = rows_containing(after, values, watched, "event_id").select(
         "event_id", F.lit("attributes").alias("location"))

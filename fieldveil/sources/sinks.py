@@ -90,7 +90,8 @@ def write_split(df: DataFrame, ok_col: str, path: str, fmt: str = "parquet",
     staged = df.withColumn(STATUS, F.when(F.coalesce(F.col(ok_col), F.lit(False)), "ok").otherwise("quarantine"))
     staged = staged.drop(ok_col)
     schema = staged.drop(STATUS).schema
-    write_dataset(staged, path, fmt, partition_by=(STATUS,))
+    # Two status values need no shuffle: each task writes at most one file per status.
+    write_dataset(staged, path, fmt, partition_by=(STATUS,), rebalance=False)
     ok = read_or_empty(spark, f"{path}/{STATUS}=ok", schema, fmt)
     bad = read_or_empty(spark, f"{path}/{STATUS}=quarantine", schema, fmt)
     if ok_cols is not None:

@@ -85,3 +85,12 @@ def test_approximate_daily_subjects_within_five_percent(spark, sf001):
     assert approx.keys() == exact.keys()
     for day, n in exact.items():
         assert abs(approx[day] - n) <= max(1, 0.05 * n)
+
+
+def test_salted_path_on_nested_events_with_maps(spark, sf001):
+    events = spark.read.parquet(f"{sf001}/user_events.parquet")
+    subjects = subject_ids(spark.read.parquet(f"{sf001}/erasure_requests.parquet"), "uuid")
+    salted = flag_subjects(events, subjects, broadcast_limit=0, hot_sample_fraction=0.5, hot_min_share=0.01)
+    plain = flag_subjects(events, subjects)
+    key = ["event_id", "received_at", FLAG]
+    assert sorted(salted.select(*key).collect()) == sorted(plain.select(*key).collect())
