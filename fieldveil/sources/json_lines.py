@@ -9,11 +9,11 @@ one pass, no inference) in PERMISSIVE mode, and a line is *malformed* when
   integer beyond 64 bits.
 
 Spark's parser already rejects the first group and text-for-number.  It
-silently turns a number into text for a string field, so that direction is
-checked separately: only rows where some parsed text *looks* like a JSON
-literal (a digit, true/false, `{`, `[`) are re-examined, through the variant
-parser, to see which JSON type the key really held.  Timestamps are declared
-as text and cast afterwards, so a number or an unparsable date is also caught.
+silently turns a number into text for a string field, so text-declared keys
+are read as VARIANT leaves in the same single `from_json` pass: the variant
+keeps the JSON type the key really held, which is checked, and the text is
+then taken out of it.  Timestamps are declared as text and cast afterwards,
+so a number or an unparsable date is also caught.
 
 Malformed rows keep every declared column null and carry their raw text in the
 corrupt-record column, so they can be quarantined and never leak into output.
@@ -29,12 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "corrupt_record"
-_LITERAL_LIKE = r"^(-?[0-9]|true$|false$|\{|\[)"
+_TEMPORAL = (T.TimestampType, T.TimestampNTZType, T.DateType)
 
 
 def _text_schema(dtype: T.DataType) -> T.DataType:
-    """The parse-time schema: timestamps and dates read as text."""
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+    """The lenient parse-time schema: timestamps and dates read as text."""
+    if isinstance(dtype, _TEMPORAL):
         return T.StringType()
     if isinstance(dtype, T.StructType):
         return T.StructType([T.StructField(f.name, _text_schema(f.dataType), True) for f in dtype.fields])
@@ -46,7 +46,7 @@ def _text_schema(dtype: T.DataType) -> T.DataType:
 
 
 def _is_text(dtype: T.DataType) -> bool:
-    return isinstance(dtype, (T.StringType, T.TimestampType, T.TimestampNTZType, T.DateType))
+    return isinstance(dtype, (T.StringType,) + _TEMPORAL)
 
 
 def _has_text(dtype: T.DataType) -> bool:
@@ -61,35 +61,18 @@ def _has_text(dtype: T.DataType) -> bool:
     return False
 
 
-def _literal_like(col: Column, dtype: T.DataType) -> Column:
-    """True where some parsed text under `col` may have come from a non-text token."""
+def _variant_schema(dtype: T.DataType) -> T.DataType:
+    """The strict parse-time schema: every text leaf read as a VARIANT, which
+    records the JSON type the key really held."""
     if _is_text(dtype):
-        return F.coalesce(col.rlike(_LITERAL_LIKE), F.lit(False))
+        return T.VariantType()
     if isinstance(dtype, T.StructType):
-        terms = [_literal_like(col.getField(f.name), f.dataType) for f in dtype.fields if _has_text(f.dataType)]
-        return _any(terms)
-    if isinstance(dtype, T.ArrayType) and _has_text(dtype.elementType):
-        return F.coalesce(F.exists(col, lambda x: _literal_like(x, dtype.elementType)), F.lit(False))
-    if isinstance(dtype, T.MapType) and _has_text(dtype.valueType):
-        return F.coalesce(F.exists(F.map_values(col), lambda x: _literal_like(x, dtype.valueType)), F.lit(False))
-    return F.lit(False)
-
-
-def _text_typed(v: Column, dtype: T.DataType) -> Column:
-    """True when every declared-text key under variant `v` holds JSON text or null."""
-    if _is_text(dtype):
-        return v.isNull() | F.schema_of_variant(v).isin("STRING", "VOID")
-    if isinstance(dtype, T.StructType):
-        terms = [_text_typed(F.try_variant_get(v, f"$.{f.name}", "variant"), f.dataType)
-                 for f in dtype.fields if _has_text(f.dataType)]
-        return _all(terms)
-    if isinstance(dtype, T.ArrayType) and _has_text(dtype.elementType):
-        elems = F.try_variant_get(v, "$", "array<variant>")
-        return F.coalesce(F.forall(elems, lambda x: _text_typed(x, dtype.elementType)), F.lit(True))
-    if isinstance(dtype, T.MapType) and _has_text(dtype.valueType):
-        vals = F.map_values(F.try_variant_get(v, "$", "map<string,variant>"))
-        return F.coalesce(F.forall(vals, lambda x: _text_typed(x, dtype.valueType)), F.lit(True))
-    return F.lit(True)
+        return T.StructType([T.StructField(f.name, _variant_schema(f.dataType), True) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_variant_schema(dtype.elementType), True)
+    if isinstance(dtype, T.MapType):
+        return T.MapType(dtype.keyType, _variant_schema(dtype.valueType), True)
+    return dtype
 
 
 def _any(terms: Sequence[Column]) -> Column:
@@ -101,33 +84,51 @@ def _any(terms: Sequence[Column]) -> Column:
     return out
 
 
-def _all(terms: Sequence[Column]) -> Column:
-    if not terms:
-        return F.lit(True)
-    out = terms[0]
-    for t in terms[1:]:
-        out = out & t
-    return out
+def _typed(col: Column, dtype: T.DataType, variant_leaves: bool) -> tuple[Column, Column]:
+    """(value of the declared type, bad) for a parsed value.
+
+    With variant leaves, a text leaf is good when the key held JSON text or
+    null; its text is then cast to the declared type (timestamps must parse).
+    Without them, text leaves are already text and only timestamps are cast.
+    """
+    if _is_text(dtype):
+        if variant_leaves:
+            # Only the check looks at the JSON type; the text is taken out
+            # unconditionally, since a row with a wrong type is nulled whole.
+            text = F.variant_get(col, "$", "string")
+            bad = col.isNotNull() & ~F.schema_of_variant(col).isin("STRING", "VOID")
+        else:
+            text, bad = col, F.lit(False)
+        if isinstance(dtype, _TEMPORAL):
+            value = text.try_cast(dtype)
+            return value, bad | (text.isNotNull() & value.isNull())
+        return text, bad
+    if not (_has_text(dtype) if variant_leaves else _needs_retype(dtype)):
+        return col, F.lit(False)
+    if isinstance(dtype, T.StructType):
+        parts = [_typed(col.getField(f.name), f.dataType, variant_leaves) for f in dtype.fields]
+        value = F.when(col.isNotNull(), F.struct(*[v.alias(f.name) for (v, _), f in zip(parts, dtype.fields)]))
+        return value, _any([b for _, b in parts])
+    if isinstance(dtype, T.ArrayType):
+        elem = dtype.elementType
+        value = F.transform(col, lambda x: _typed(x, elem, variant_leaves)[0])
+        bad = F.coalesce(F.exists(col, lambda x: _typed(x, elem, variant_leaves)[1]), F.lit(False))
+        return value, bad
+    if isinstance(dtype, T.MapType):
+        val = dtype.valueType
+        value = F.transform_values(col, lambda k, v: _typed(v, val, variant_leaves)[0])
+        bad = F.coalesce(F.exists(F.map_values(col), lambda x: _typed(x, val, variant_leaves)[1]), F.lit(False))
+        return value, bad
+    return col, F.lit(False)
 
 
 def _retype(col: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(typed value, bad) for a parsed text-schema value: casts timestamps back."""
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-        typed = col.try_cast(dtype)
-        return typed, col.isNotNull() & typed.isNull()
-    if isinstance(dtype, T.StructType) and _needs_retype(dtype):
-        parts = [_retype(col.getField(f.name), f.dataType) for f in dtype.fields]
-        typed = F.when(col.isNotNull(), F.struct(*[p[0].alias(f.name) for p, f in zip(parts, dtype.fields)]))
-        return typed, _any([p[1] for p in parts])
-    if isinstance(dtype, T.ArrayType) and _needs_retype(dtype.elementType):
-        typed = F.transform(col, lambda x: _retype(x, dtype.elementType)[0])
-        bad = F.coalesce(F.exists(col, lambda x: _retype(x, dtype.elementType)[1]), F.lit(False))
-        return typed, bad
-    return col, F.lit(False)
+    """(typed value, bad) for a value parsed with the lenient text schema."""
+    return _typed(col, dtype, variant_leaves=False)
 
 
 def _needs_retype(dtype: T.DataType) -> bool:
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+    if isinstance(dtype, _TEMPORAL):
         return True
     if isinstance(dtype, T.StructType):
         return any(_needs_retype(f.dataType) for f in dtype.fields)
@@ -155,26 +156,20 @@ def parse_json_text(df: DataFrame, text_col: str, schema: T.StructType, *, keep:
     """
     text = F.col(text_col)
     src = df.where(~is_blank(text)) if skip_blank else df
-    parse_schema = T.StructType(list(_text_schema(schema).fields) + [T.StructField(corrupt_col, T.StringType())])
+    strict = strict_text and _has_text(schema)
+    leaves = _variant_schema(schema) if strict else _text_schema(schema)
+    parse_schema = T.StructType(list(leaves.fields) + [T.StructField(corrupt_col, T.StringType())])
     parsed = F.from_json(text, parse_schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt_col})
     staged = src.select(*[F.col(c) for c in keep], text.alias("_text"), parsed.alias("_p"))
 
     p = F.col("_p")
-    retyped = [_retype(p.getField(f.name), f.dataType) for f in schema.fields]
-    text_schema = _text_schema(schema)
-    if strict_text and _has_text(schema):
-        # The text is parsed a second time (as a variant) only for suspicious
-        # rows, once, in its own projection that the checks below reference.
-        staged = staged.withColumn("_v", F.when(_literal_like(p, text_schema), F.try_parse_json(F.col("_text"))))
-        wrong_text_type = F.col("_v").isNotNull() & ~_text_typed(F.col("_v"), schema)
-    else:
-        wrong_text_type = F.lit(False)
-    malformed = (p.isNull() | p.getField(corrupt_col).isNotNull() | _any([r[1] for r in retyped]) | wrong_text_type)
+    typed = [_typed(p.getField(f.name), f.dataType, strict) for f in schema.fields]
+    malformed = p.isNull() | p.getField(corrupt_col).isNotNull() | _any([b for _, b in typed])
     staged = staged.withColumn("_bad", malformed)
 
     out = [F.col(c) for c in keep]
-    for f, (typed, _) in zip(schema.fields, retyped):
-        out.append(F.when(~F.col("_bad"), typed).cast(f.dataType).alias(f.name))
+    for f, (value, _) in zip(schema.fields, typed):
+        out.append(F.when(~F.col("_bad"), value).cast(f.dataType).alias(f.name))
     out.append(F.when(F.col("_bad"), F.col("_text")).alias(corrupt_col))
     return staged.select(*out)
 
