@@ -156,3 +156,22 @@ def test_flag_column_is_kept_for_previews(events, subjects):
     out = anonymize(events, subjects, ["email"], row_key=["event_id"], keep_flag=True)
     assert FLAG in out.columns
     assert out.where(F.col(FLAG).isNotNull()).count() == 3
+
+
+def test_repeated_path_is_rewritten_once(events, subjects):
+    twice = by_id(anonymize(events, subjects, ["email", " email", "email"], row_key=["event_id"]))
+    assert twice[1]["email"] == H("a@x.test")
+
+
+def test_two_actions_give_equal_values(events, subjects):
+    out = anonymize(events, subjects, ["meta.latitude", "user_initiated", "email"], row_key=["event_id"])
+    first = sorted(map(str, out.collect()))
+    second = sorted(map(str, out.repartition(3).collect()))
+    assert first == second
+
+
+def test_seed_changes_draws_but_not_digests(events, subjects):
+    a = by_id(anonymize(events, subjects, ["meta.latitude", "email"], row_key=["event_id"], seed=0))
+    b = by_id(anonymize(events, subjects, ["meta.latitude", "email"], row_key=["event_id"], seed=1))
+    assert a[2]["meta"]["latitude"] != b[2]["meta"]["latitude"]
+    assert a[1]["email"] == b[1]["email"]
