@@ -161,7 +161,7 @@ def _utc_midnight(day: str, days_after: int = 0):
 
 def anonymize_day_by_day(spark: SparkSession, events: DataFrame, subjects: DataFrame, out: str, *,
                          fields: Sequence[str] = SEVEN_FIELDS, time_col: str = "event_ts",
-                         row_key: Sequence[str] = ("event_id",), days_per_job: int = 16,
+                         row_key: Sequence[str] = ("event_id",), days_per_job: int = 31,
                          max_days: int | None = None) -> dict:
     """Anonymize `events` into `out`, one UTC day per unit of work, resumably.
 
@@ -170,7 +170,9 @@ def anonymize_day_by_day(spark: SparkSession, events: DataFrame, subjects: DataF
     only whole days behind.  A restart lists the finished days and skips them,
     so no day is written twice or missed and no value is hashed twice (the
     output is always derived from the untouched input).  Days are processed
-    `days_per_job` at a time (one Spark job each); `max_days` bounds how many
+    `days_per_job` at a time (one Spark job each, whose event-time filter is
+    pushed to the scan): fewer, larger jobs read the input fewer times, smaller
+    ones lose less work to a stop.  `max_days` bounds how many
     days this invocation handles, leaving the rest to the next one.
     """
     day_col = utc_date(F.col(time_col))
