@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fieldveil.functions.draws import row_key_column
 from fieldveil.functions.values import RewriteContext, anonymize_value
 from fieldveil.operators.preview import preview_examples, project_paths
-from fieldveil.operators.rewrite import FLAG, JSON_OK, anonymize_fields
+from fieldveil.operators.rewrite import FLAG, JSON_OK
 from fieldveil.operators.rules import enabled_rule_paths
 from fieldveil.operators.subjects import flag_subjects
 from fieldveil.plans.job import anonymize

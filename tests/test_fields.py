@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from fieldveil import anonymize, subject_ids
 from fieldveil.functions.hashing import sha256_hex_py as H
 from fieldveil.operators.paths import normalize_paths, resolve_paths
-from fieldveil.operators.rewrite import FLAG, JSON_OK, anonymize_fields
+from fieldveil.operators.rewrite import FLAG, JSON_OK
 from fieldveil.operators.rules import validate_field_rules
 from fieldveil.sources.schemas import USER_EVENTS
 

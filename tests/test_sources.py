@@ -7,7 +7,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from compare import normalized
