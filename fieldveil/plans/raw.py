@@ -202,3 +202,30 @@ def anonymize_as_shipped(spark: SparkSession, data_dir: str, fraction: float = 0
 def _resolvable(schema: T.StructType, path: str) -> bool:
     from fieldveil.operators.paths import is_known_path
     return is_known_path(schema, path)
+
+
+# -- reference SQL (DuckDB, tables as views under their names) --------------------------------
+
+_DOCUMENT_KINDS = """parsed AS (
+  SELECT source_file, body, CASE WHEN json_valid(body) THEN json_type(body) END AS kind
+  FROM event_documents)"""
+
+SCAN_JSON_MULTILINE_SQL = f"""
+WITH {_DOCUMENT_KINDS},
+docs AS (
+  SELECT source_file, CASE WHEN kind = 'ARRAY' THEN body ELSE '[' || body || ']' END AS arr
+  FROM parsed WHERE kind IN ('ARRAY', 'OBJECT')),
+readable AS (
+  SELECT source_file, arr FROM docs
+  WHERE coalesce(list_bool_and(list_transform(json_type(arr, '$[*]'), lambda t: t = 'OBJECT')), true))
+SELECT source_file, CAST(e ->> 'event_id' AS BIGINT) AS event_id, e ->> 'uuid' AS uuid, e ->> 'email' AS email,
+       e ->> 'event_type' AS event_type, CAST(e ->> 'event_ts' AS TIMESTAMPTZ) AS event_ts
+FROM readable, unnest(json_extract(arr, '$[*]')) AS t(e)
+"""
+
+QUARANTINE_MALFORMED_DOCUMENTS_SQL = f"""
+WITH {_DOCUMENT_KINDS}
+SELECT source_file, body FROM parsed
+WHERE kind IS NULL OR kind NOT IN ('ARRAY', 'OBJECT')
+   OR (kind = 'ARRAY' AND NOT coalesce(list_bool_and(list_transform(json_type(body, '$[*]'), lambda t: t = 'OBJECT')), true))
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck_rows
-from fieldveil.plans import audits, erasure, subjects
+from fieldveil.plans import audits, erasure, raw, subjects
 
 CASES = [
     (subjects.subject_set, subjects.SUBJECT_SET_SQL),
@@ -41,6 +41,8 @@ CASES = [
     (audits.requests_normalization_report, audits.REQUESTS_NORMALIZATION_REPORT_SQL),
     (audits.match_requests_by_email, audits.MATCH_REQUESTS_BY_EMAIL_SQL),
     (audits.field_rule_check, audits.VALIDATE_FIELD_RULES_SQL),
+    (raw.scan_json_multiline, raw.SCAN_JSON_MULTILINE_SQL),
+    (raw.quarantine_malformed_documents, raw.QUARANTINE_MALFORMED_DOCUMENTS_SQL),
 ]
 
 
