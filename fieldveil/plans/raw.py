@@ -229,3 +229,121 @@ SELECT source_file, body FROM parsed
 WHERE kind IS NULL OR kind NOT IN ('ARRAY', 'OBJECT')
    OR (kind = 'ARRAY' AND NOT coalesce(list_bool_and(list_transform(json_type(body, '$[*]'), lambda t: t = 'OBJECT')), true))
 """
+
+
+def _quoted(*names: str) -> str:
+    return ", ".join(f"'{n}'" for n in names)
+
+
+def _duck_type_bad(path: str, dtype: T.DataType) -> str:
+    """DuckDB condition: the JSON value at `path` of `doc` breaks the declared type."""
+    def any_of(p: str, *allowed: str) -> str:
+        types = _quoted(*allowed, "NULL")
+        if "*" in p:
+            return f"coalesce(list_bool_or(list_transform(json_type(doc, '{p}'), lambda t: t NOT IN ({types}))), false)"
+        return f"coalesce(json_type(doc, '{p}') NOT IN ({types}), false)"
+
+    text = f"json_extract_string(doc, '{path}')"
+    if isinstance(dtype, T.StringType):
+        return any_of(path, "VARCHAR")
+    if isinstance(dtype, T.TimestampType):
+        return (f"({any_of(path, 'VARCHAR')} OR coalesce(json_type(doc, '{path}') = 'VARCHAR' "
+                f"AND TRY_CAST({text} AS TIMESTAMPTZ) IS NULL, false))")
+    if isinstance(dtype, T.LongType):
+        return (f"({any_of(path, 'BIGINT', 'UBIGINT')} OR coalesce(json_type(doc, '{path}') = 'UBIGINT' "
+                f"AND TRY_CAST({text} AS BIGINT) IS NULL, false))")
+    if isinstance(dtype, T.IntegerType):
+        return (f"({any_of(path, 'BIGINT', 'UBIGINT')} OR coalesce(list_bool_or(list_transform({text}, "
+                f"lambda v: v IS NOT NULL AND TRY_CAST(v AS INTEGER) IS NULL)), false))")
+    if isinstance(dtype, T.DoubleType):
+        return any_of(path, "DOUBLE", "BIGINT", "UBIGINT")
+    if isinstance(dtype, T.BooleanType):
+        return any_of(path, "BOOLEAN")
+    if isinstance(dtype, T.StructType):
+        terms = [any_of(path, "OBJECT")] + [_duck_type_bad(f"{path}.{f.name}", f.dataType) for f in dtype.fields]
+        return "(" + " OR ".join(terms) + ")"
+    if isinstance(dtype, T.ArrayType):
+        return f"({any_of(path, 'ARRAY')} OR {_duck_type_bad(path + '[*]', dtype.elementType)})"
+    if isinstance(dtype, T.MapType):
+        return f"({any_of(path, 'OBJECT')} OR {_duck_type_bad(path + '.*', dtype.valueType)})"
+    raise TypeError(dtype.simpleString())
+
+
+def _duck_malformed(schema: T.StructType) -> str:
+    checks = " OR ".join(_duck_type_bad(f"$.{f.name}", f.dataType) for f in schema.fields)
+    return f"(NOT json_valid(line) OR json_type(doc) <> 'OBJECT' OR {checks})"
+
+
+def _duck_value(name: str, dtype: T.DataType) -> str:
+    path = f"'$.{name}'"
+    if isinstance(dtype, T.StringType):
+        return f"json_extract_string(doc, {path})"
+    if isinstance(dtype, T.TimestampType):
+        return f"CAST(json_extract_string(doc, {path}) AS TIMESTAMPTZ)"
+    simple = {T.LongType: "BIGINT", T.IntegerType: "INTEGER", T.DoubleType: "DOUBLE", T.BooleanType: "BOOLEAN"}
+    for k, v in simple.items():
+        if isinstance(dtype, k):
+            return f"CAST(json_extract_string(doc, {path}) AS {v})"
+    return f"CAST(json_extract(doc, {path}) AS {_duck_type(dtype)})"
+
+
+def _duck_type(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.StringType):
+        return "VARCHAR"
+    if isinstance(dtype, T.LongType):
+        return "BIGINT"
+    if isinstance(dtype, T.IntegerType):
+        return "INTEGER"
+    if isinstance(dtype, T.DoubleType):
+        return "DOUBLE"
+    if isinstance(dtype, T.BooleanType):
+        return "BOOLEAN"
+    if isinstance(dtype, T.StructType):
+        return "STRUCT(" + ", ".join(f'"{f.name}" {_duck_type(f.dataType)}' for f in dtype.fields) + ")"
+    if isinstance(dtype, T.ArrayType):
+        return _duck_type(dtype.elementType) + "[]"
+    if isinstance(dtype, T.MapType):
+        return f"MAP({_duck_type(dtype.keyType)}, {_duck_type(dtype.valueType)})"
+    raise TypeError(dtype.simpleString())
+
+
+# `doc` is the line when it is valid JSON and JSON null otherwise, so the JSON
+# functions never see malformed text.
+_DOC = "CASE WHEN json_valid(line) THEN line ELSE 'null' END AS doc"
+_LINES = ("lines AS (SELECT source_file, line_no, line, " + _DOC +
+          " FROM event_lines WHERE NOT regexp_full_match(line, '\\s*'))")
+_SCAN_SCHEMA = event_schema(*SCAN_KEYS)
+
+SCAN_JSON_LINES_SQL = f"""
+WITH {_LINES},
+checked AS (SELECT *, {_duck_malformed(_SCAN_SCHEMA)} AS bad FROM lines)
+SELECT source_file, line_no,
+  {", ".join(f"CASE WHEN NOT bad THEN {_duck_value(f.name, f.dataType)} END AS {f.name}" for f in _SCAN_SCHEMA.fields)},
+  CASE WHEN bad THEN line END AS corrupt_record
+FROM checked
+"""
+
+QUARANTINE_MALFORMED_LINES_SQL = f"""
+WITH {_LINES}
+SELECT source_file, line_no, line FROM lines WHERE {_duck_malformed(DECLARED_EVENT)}
+"""
+
+CONVERT_JSON_LINES_TO_PARQUET_SQL = f"""
+WITH {_LINES}
+SELECT source_file, line_no,
+  {", ".join(f"{_duck_value(f.name, f.dataType)} AS {f.name}" for f in DECLARED_EVENT.fields)}
+FROM lines WHERE NOT {_duck_malformed(DECLARED_EVENT)}
+"""
+
+SOURCE_FILE_SUMMARY_SQL = f"""
+WITH classified AS (
+  SELECT source_file, line, {_DOC}, regexp_full_match(line, '\\s*') AS blank FROM event_lines),
+checked AS (
+  SELECT source_file, blank, CASE WHEN blank THEN false ELSE {_duck_malformed(DECLARED_EVENT)} END AS bad,
+         CASE WHEN blank THEN NULL ELSE json_extract_string(doc, '$.uuid') END AS uuid
+  FROM classified)
+SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE blank) AS blank_lines,
+       count(*) FILTER (WHERE bad) AS malformed_lines, count(*) FILTER (WHERE NOT blank AND NOT bad) AS events,
+       count(DISTINCT uuid) FILTER (WHERE NOT blank AND NOT bad) AS users
+FROM checked GROUP BY source_file
+"""

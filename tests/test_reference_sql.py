@@ -43,6 +43,10 @@ CASES = [
     (audits.field_rule_check, audits.VALIDATE_FIELD_RULES_SQL),
     (raw.scan_json_multiline, raw.SCAN_JSON_MULTILINE_SQL),
     (raw.quarantine_malformed_documents, raw.QUARANTINE_MALFORMED_DOCUMENTS_SQL),
+    (raw.scan_json_lines, raw.SCAN_JSON_LINES_SQL),
+    (raw.quarantine_malformed_lines, raw.QUARANTINE_MALFORMED_LINES_SQL),
+    (raw.convert_json_lines_to_parquet, raw.CONVERT_JSON_LINES_TO_PARQUET_SQL),
+    (raw.source_file_summary, raw.SOURCE_FILE_SUMMARY_SQL),
 ]
 
 
