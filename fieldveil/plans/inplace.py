@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from fieldveil.functions.draws import row_key_column
 from fieldveil.operators.rewrite import FLAG, anonymize_fields
+from fieldveil.plans.erasure import ANONYMIZE_EVENTS_SQL
 from fieldveil.operators.subjects import flag_subjects, subject_events
 from fieldveil.session import list_dirs, log, path_exists, rename, write_marker
 from fieldveil.sources.schemas import SEVEN_FIELDS
@@ -218,3 +219,8 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _count_days(events: DataFrame, time_col: str = "event_ts") -> int:
     return events.select(utc_date(F.col(time_col))).distinct().count()
+
+
+# Reference SQL (DuckDB): a stopped and resumed day-by-day run ends as one
+# seven-field erasure of the whole table.
+RESUME_AFTER_STOP_SQL = ANONYMIZE_EVENTS_SQL

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldveil.plans.erasure import ANONYMIZE_EVENTS_SQL
 from fieldveil.plans.job import anonymize
 from fieldveil.plans.tables import EVENT_ROW_KEY, requested_subjects, user_events
 from fieldveil.session import run_dir
@@ -55,3 +56,23 @@ def convert_parquet_to_json_lines(spark: SparkSession, data_dir: str) -> DataFra
     out = run_dir(spark, "convert_parquet_to_json_lines")
     write_dataset(events, out, "json")
     return read_dataset(spark, out, "json", events.schema)
+
+
+# -- reference SQL (DuckDB, tables as views under their names) --------------------------------
+
+ANONYMIZE_TO_PARQUET_SQL = ANONYMIZE_EVENTS_SQL
+
+CONVERT_PARQUET_TO_JSON_LINES_SQL = "SELECT * FROM user_events"
+
+ANONYMIZE_TIME_PARTITIONED_SQL = f"""
+WITH anonymized AS ({ANONYMIZE_EVENTS_SQL})
+SELECT *, year(event_ts AT TIME ZONE 'UTC')::INTEGER AS year, month(event_ts AT TIME ZONE 'UTC')::INTEGER AS month,
+       day(event_ts AT TIME ZONE 'UTC')::INTEGER AS day, hour(event_ts AT TIME ZONE 'UTC')::INTEGER AS hour
+FROM anonymized
+"""
+
+READ_PARTITION_RANGE_SQL = f"""
+WITH anonymized AS ({ANONYMIZE_EVENTS_SQL})
+SELECT * FROM anonymized
+WHERE (event_ts AT TIME ZONE 'UTC')::DATE BETWEEN DATE '2026-02-01' AND DATE '2026-02-07'
+"""

@@ -136,3 +136,9 @@ SELECT coalesce(ev.uuid, rq.uuid) AS uuid, coalesce(ev.events, 0) AS events,
        coalesce(rq.request_rows, 0) AS request_rows
 FROM ev FULL OUTER JOIN rq ON ev.uuid = rq.uuid
 """
+
+SUBJECT_SAMPLE_SQL = """
+SELECT DISTINCT uuid, 1 AS in_source_ids FROM erasure_requests
+WHERE ('0x' || substr(sha256('0|sample|' || request_id::VARCHAR), 1, 13))::BIGINT / 4503599627370496::DOUBLE < 0.3
+  AND uuid IS NOT NULL
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck_rows
-from fieldveil.plans import audits, erasure, raw, subjects
+from fieldveil.plans import audits, erasure, inplace, outputs, raw, subjects
 
 CASES = [
     (subjects.subject_set, subjects.SUBJECT_SET_SQL),
@@ -47,6 +47,12 @@ CASES = [
     (raw.quarantine_malformed_lines, raw.QUARANTINE_MALFORMED_LINES_SQL),
     (raw.convert_json_lines_to_parquet, raw.CONVERT_JSON_LINES_TO_PARQUET_SQL),
     (raw.source_file_summary, raw.SOURCE_FILE_SUMMARY_SQL),
+    (subjects.subject_sample, subjects.SUBJECT_SAMPLE_SQL),
+    (outputs.anonymize_to_parquet, outputs.ANONYMIZE_TO_PARQUET_SQL),
+    (outputs.convert_parquet_to_json_lines, outputs.CONVERT_PARQUET_TO_JSON_LINES_SQL),
+    (outputs.anonymize_time_partitioned, outputs.ANONYMIZE_TIME_PARTITIONED_SQL),
+    (outputs.read_partition_range, outputs.READ_PARTITION_RANGE_SQL),
+    (inplace.resume_after_stop, inplace.RESUME_AFTER_STOP_SQL),
 ]
 
 
