@@ -255,3 +255,17 @@ SELECT rule_id, path,
        ELSE 'ok' END AS status
 FROM k
 """
+
+RESIDUAL_PII_SCAN_SQL = f"""
+WITH {_SUBJECTS},
+flagged AS (SELECT e.*, s.uuid IS NOT NULL AS f FROM user_events e LEFT JOIN subjects s ON e.uuid = s.uuid),
+watched AS (SELECT DISTINCT lower(trim(email, ' \t')) AS w FROM flagged
+            WHERE f AND email IS NOT NULL AND trim(email, ' \t') <> ''),
+after AS (SELECT event_id, CASE WHEN f THEN sha256(email) ELSE email END AS email, attributes, context FROM flagged)
+SELECT DISTINCT a.event_id, 'email' AS location FROM after a JOIN watched w ON lower(trim(a.email, ' \t')) = w.w
+UNION
+SELECT DISTINCT a.event_id, 'attributes' FROM after a JOIN watched w
+  ON coalesce(list_bool_or(list_transform(map_values(a.attributes), lambda v: contains(lower(v), w.w))), false)
+UNION
+SELECT DISTINCT a.event_id, 'context' FROM after a JOIN watched w ON contains(lower(a.context), w.w)
+"""

@@ -347,3 +347,30 @@ SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE blank) AS blank_li
        count(DISTINCT uuid) FILTER (WHERE NOT blank AND NOT bad) AS users
 FROM checked GROUP BY source_file
 """
+
+
+def _line_draw(label: str) -> str:
+    key = "source_file || '|' || line_no::VARCHAR"
+    return f"(('0x' || substr(sha256('0|{label}|' || {key}), 1, 13))::BIGINT / 4503599627370496::DOUBLE)"
+
+
+ANONYMIZE_JSON_LINES_SQL = f"""
+WITH typed AS ({CONVERT_JSON_LINES_TO_PARQUET_SQL}),
+subjects AS (SELECT DISTINCT uuid FROM erasure_requests WHERE uuid IS NOT NULL),
+flagged AS (SELECT t.*, s.uuid IS NOT NULL AS f FROM typed t LEFT JOIN subjects s ON t.uuid = s.uuid)
+SELECT source_file, line_no, event_id, uuid,
+  CASE WHEN f THEN sha256(email) ELSE email END AS email,
+  event_type, event_ts,
+  CASE WHEN f AND meta IS NOT NULL THEN struct_pack(city := sha256(meta.city),
+    latitude := CASE WHEN meta.latitude IS NOT NULL THEN {_line_draw('meta.latitude')} END,
+    longitude := meta.longitude, os := meta.os, geo := meta.geo) ELSE meta END AS meta,
+  CASE WHEN f AND card IS NOT NULL THEN struct_pack(last4Digits := sha256(card.last4Digits), brand := card.brand,
+    expiry := card.expiry) ELSE card END AS card,
+  CASE WHEN f AND confidence_score IS NOT NULL THEN {_line_draw('confidence_score')} ELSE confidence_score END
+    AS confidence_score,
+  CASE WHEN f AND user_initiated IS NOT NULL THEN {_line_draw('user_initiated')} >= 0.5 ELSE user_initiated END
+    AS user_initiated,
+  CASE WHEN f THEN list_transform(learn_languages, lambda x: sha256(x)) ELSE learn_languages END AS learn_languages,
+  attempts, items, attributes
+FROM flagged
+"""

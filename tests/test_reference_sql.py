@@ -53,6 +53,8 @@ CASES = [
     (outputs.anonymize_time_partitioned, outputs.ANONYMIZE_TIME_PARTITIONED_SQL),
     (outputs.read_partition_range, outputs.READ_PARTITION_RANGE_SQL),
     (inplace.resume_after_stop, inplace.RESUME_AFTER_STOP_SQL),
+    (raw.anonymize_json_lines, raw.ANONYMIZE_JSON_LINES_SQL),
+    (audits.residual_pii_scan, audits.RESIDUAL_PII_SCAN_SQL),
 ]
 
 
