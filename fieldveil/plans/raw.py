@@ -374,3 +374,48 @@ SELECT source_file, line_no, event_id, uuid,
   attempts, items, attributes
 FROM flagged
 """
+
+
+def _document_draw(label: str) -> str:
+    key = "source_file || '|' || pos::VARCHAR"
+    return f"(('0x' || substr(sha256('0|{label}|' || {key}), 1, 13))::BIGINT / 4503599627370496::DOUBLE)"
+
+
+_META = event_schema("meta")["meta"].dataType
+_CARD = event_schema("card")["card"].dataType
+
+ANONYMIZE_JSON_DOCUMENTS_SQL = f"""
+WITH {_DOCUMENT_KINDS},
+docs AS (
+  SELECT source_file, CASE WHEN kind = 'ARRAY' THEN body ELSE '[' || body || ']' END AS arr
+  FROM parsed WHERE kind IN ('ARRAY', 'OBJECT')),
+readable AS (
+  SELECT source_file, json_extract(arr, '$[*]') AS objs FROM docs
+  WHERE coalesce(list_bool_and(list_transform(json_type(arr, '$[*]'), lambda t: t = 'OBJECT')), true)),
+events AS (SELECT source_file, unnest(objs) AS e, unnest(range(len(objs))) AS pos FROM readable),
+typed AS (
+  SELECT source_file, pos, CAST(e ->> 'event_id' AS BIGINT) AS event_id, e ->> 'uuid' AS uuid,
+         e ->> 'email' AS email, e ->> 'event_type' AS event_type, CAST(e ->> 'event_ts' AS TIMESTAMPTZ) AS event_ts,
+         CAST(e -> 'meta' AS {_duck_type(_META)}) AS meta, CAST(e -> 'card' AS {_duck_type(_CARD)}) AS card,
+         CAST(e ->> 'confidence_score' AS DOUBLE) AS confidence_score,
+         CAST(e ->> 'user_initiated' AS BOOLEAN) AS user_initiated,
+         CAST(e -> 'learn_languages' AS VARCHAR[]) AS learn_languages, CAST(e ->> 'attempts' AS BIGINT) AS attempts
+  FROM events),
+subjects AS (SELECT DISTINCT uuid FROM erasure_requests WHERE uuid IS NOT NULL),
+flagged AS (SELECT t.*, s.uuid IS NOT NULL AS f FROM typed t LEFT JOIN subjects s ON t.uuid = s.uuid)
+SELECT source_file, event_id, uuid,
+  CASE WHEN f THEN sha256(email) ELSE email END AS email,
+  event_type, event_ts,
+  CASE WHEN f AND meta IS NOT NULL THEN struct_pack(city := sha256(meta.city),
+    latitude := CASE WHEN meta.latitude IS NOT NULL THEN {_document_draw('meta.latitude')} END,
+    longitude := meta.longitude, os := meta.os, geo := meta.geo) ELSE meta END AS meta,
+  CASE WHEN f AND card IS NOT NULL THEN struct_pack(last4Digits := sha256(card.last4Digits), brand := card.brand,
+    expiry := card.expiry) ELSE card END AS card,
+  CASE WHEN f AND confidence_score IS NOT NULL THEN {_document_draw('confidence_score')} ELSE confidence_score END
+    AS confidence_score,
+  CASE WHEN f AND user_initiated IS NOT NULL THEN {_document_draw('user_initiated')} >= 0.5 ELSE user_initiated END
+    AS user_initiated,
+  CASE WHEN f THEN list_transform(learn_languages, lambda x: sha256(x)) ELSE learn_languages END AS learn_languages,
+  attempts
+FROM flagged
+"""

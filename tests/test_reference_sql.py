@@ -55,6 +55,7 @@ CASES = [
     (inplace.resume_after_stop, inplace.RESUME_AFTER_STOP_SQL),
     (raw.anonymize_json_lines, raw.ANONYMIZE_JSON_LINES_SQL),
     (audits.residual_pii_scan, audits.RESIDUAL_PII_SCAN_SQL),
+    (raw.anonymize_json_documents, raw.ANONYMIZE_JSON_DOCUMENTS_SQL),
 ]
 
 
