@@ -98,20 +98,30 @@ def flag_subjects(events: DataFrame, subjects: DataFrame, *, event_key: str = "u
     order; the flag (and subject key) come after them.
     """
     skey = subject_key or event_key
-    subj = subjects.select(F.col(skey).alias("_subject_id"), F.col(flag_col))
+    clash = {flag_col, "_subject_id", _SALT, "_subject_salt_r"} & set(events.columns)
+    if clash:
+        raise ValueError(f"event columns clash with helper columns: {sorted(clash)}")
+    subject_id, event_id = F.col(skey), F.col(event_key)
+    if events.schema[event_key].dataType != subjects.schema[skey].dataType:
+        # Ids read from different sources may disagree on type (bigint in one,
+        # text in the other); compare them as text rather than let the
+        # comparison fail or coerce "01" to 1.  The event column keeps its type.
+        subject_id, event_id = subject_id.cast("string"), event_id.cast("string")
+    subj = subjects.select(subject_id.alias("_subject_id"), F.col(flag_col))
     if how in ("left_semi", "left_anti"):
         subj = subj.select("_subject_id")
 
     n_subjects = subjects.count()
     if n_subjects <= broadcast_limit:
-        joined = events.join(F.broadcast(subj), F.col(event_key) == F.col("_subject_id"), how)
+        joined = events.join(F.broadcast(subj), event_id == F.col("_subject_id"), how)
     elif events.isStreaming:
         # A stream cannot be sampled for hot keys up front; AQE is off for
         # streams, so this is a plain shuffle join on the key.
-        joined = events.join(subj, F.col(event_key) == F.col("_subject_id"), how)
+        joined = events.join(subj, event_id == F.col("_subject_id"), how)
     else:
-        hot = _hot_keys(events, event_key, hot_sample_fraction, hot_min_share, max_hot_keys, seed=17)
-        is_hot = F.col(event_key).isin(hot) if hot else F.lit(False)
+        hot = _hot_keys(events.select(event_id.alias("_event_id")), "_event_id", hot_sample_fraction,
+                        hot_min_share, max_hot_keys, seed=17)
+        is_hot = event_id.isin(hot) if hot else F.lit(False)
         hash_cols = [F.col(c) for c in (salt_columns or
                                         [f.name for f in events.schema.fields if _hashable(f.dataType)])]
         salted_events = events.withColumn(
@@ -122,7 +132,7 @@ def flag_subjects(events: DataFrame, subjects: DataFrame, *, event_key: str = "u
             _SALT, F.explode(F.when(subj_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
                              .otherwise(F.array(F.lit(0))))
         ).withColumnRenamed(_SALT, "_subject_salt_r")
-        cond = (F.col(event_key) == F.col("_subject_id")) & (F.col(_SALT) == F.col("_subject_salt_r"))
+        cond = (event_id == F.col("_subject_id")) & (F.col(_SALT) == F.col("_subject_salt_r"))
         joined = salted_events.join(salted_subj, cond, how)
 
     cols = [F.col(c) for c in events.columns]

@@ -94,3 +94,24 @@ def test_salted_path_on_nested_events_with_maps(spark, sf001):
     plain = flag_subjects(events, subjects)
     key = ["event_id", "received_at", FLAG]
     assert sorted(salted.select(*key).collect()) == sorted(plain.select(*key).collect())
+
+
+def test_keys_of_different_types_compare_as_text(spark):
+    events = spark.createDataFrame([(1, 7), (2, 8), (3, None)], "event_id bigint, uid bigint")
+    ids = subject_ids(spark.createDataFrame([("7",), ("08",)], "uid string"), "uid")
+    out = {r.event_id: r[FLAG] for r in flag_subjects(events, ids, event_key="uid").collect()}
+    assert out == {1: 1, 2: None, 3: None}
+
+
+def test_helper_column_clash_is_refused(spark):
+    events = spark.createDataFrame([(1, "a", 5)], "event_id bigint, uuid string, in_source_ids int")
+    ids = subject_ids(spark.createDataFrame([("a",)], "uuid string"), "uuid")
+    with pytest.raises(ValueError, match="clash"):
+        flag_subjects(events, ids)
+
+
+def test_event_key_keeps_its_type(spark):
+    events = spark.createDataFrame([(1, 7)], "event_id bigint, uid bigint")
+    ids = subject_ids(spark.createDataFrame([("7",)], "uid string"), "uid")
+    out = flag_subjects(events, ids, event_key="uid")
+    assert dict(out.dtypes)["uid"] == "bigint"
