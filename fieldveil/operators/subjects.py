@@ -34,8 +34,8 @@ def subject_ids(source: DataFrame, key: str = "uuid", *, out_key: str | None = N
 
     Ids are compared as exact text: nothing is trimmed or case-folded.  With
     `sample_fraction`, each source row is first kept independently with that
-    probability (before nulls and repeats are removed), as the original job
-    did; with a `row_key` the draw is keyed and reproducible, otherwise it is
+    probability (before nulls and repeats are removed), a compatibility
+    mode; with a `row_key` the draw is keyed and reproducible, otherwise it is
     Spark's seeded Bernoulli sample.
     """
     df = source

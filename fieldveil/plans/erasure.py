@@ -58,13 +58,13 @@ def anonymize_all_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anonymize_unmatched_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Literal mode of the original job: targets of everyone else become null,
+    """Compatibility mode: targets of everyone else become null,
     whole parent structs included."""
     return _seven(user_events(spark, data_dir), requested_subjects(spark, data_dir), unmatched="null")
 
 
 def anonymize_skip_falsy_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Literal mode of the original job: nested targets that are "" or 0 stay as they are."""
+    """Compatibility mode: nested targets that are "" or 0 stay as they are."""
     return _seven(user_events(spark, data_dir), requested_subjects(spark, data_dir), skip_falsy_nested=True)
 
 

@@ -54,7 +54,7 @@ class JobSpec:
     event_key / subject_key: the id column in each input.
     fields: paths to anonymize.  output_path: where the result is written.
     sample_fraction: keep each id-source row with this probability first
-    (the original job's 30% sample); None keeps every subject.
+    (0.3 in compatibility runs); None keeps every subject.
     unmatched / skip_falsy_nested: literal-compatibility switches.
     provenance_col: column receiving each event's source file (None: none).
     events_schema: declared schema for the events (None: inferred from JSON);

@@ -183,7 +183,7 @@ def anonymize_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anonymize_as_shipped(spark: SparkSession, data_dir: str, fraction: float = 0.3, seed: int = 0) -> DataFrame:
-    """The original job's shipped settings, on the landed lines: schema inferred
+    """The compatibility settings, on the landed lines: schema inferred
     from the lines, subject ids taken from a 30% sample (seed 0) of the same
     lines, targets of non-subjects nulled, empty or zero nested values left in
     place.  Malformed lines are kept out of the output (their raw text would

@@ -29,7 +29,7 @@ def subject_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subject_sample(spark: SparkSession, data_dir: str, fraction: float = 0.3, seed: int = 0) -> DataFrame:
     """The subject set built from a `fraction` sample of request rows, taken
-    before nulls and repeats are dropped (the original job's behaviour).
+    before nulls and repeats are dropped (a compatibility mode).
 
     Each row's draw is keyed by its request_id, so the same seed and input give
     the same rows however the data is partitioned.

@@ -10,7 +10,7 @@ declared schema the text is parsed by the strict readers of
 `fieldveil.sources.json_lines` / `json_documents`, so malformed records come
 back with their raw text in `corrupt_record` (or as whole documents) instead
 of silently turning into nulls.  Without a schema, Spark's JSON reader infers
-one from all files, as the original tool did.
+one from all files.
 """
 
 from __future__ import annotations
