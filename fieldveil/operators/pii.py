@@ -66,11 +66,13 @@ def contains_any(text: Column, patterns_bc) -> Column:
     return F.coalesce(search(guarded), F.lit(False))
 
 
-def rows_containing(df: DataFrame, text: Column, patterns: DataFrame, key_col: str,
+def rows_containing(df: DataFrame, texts: dict[str, Column], patterns: DataFrame, key_col: str,
                     max_patterns_per_pass: int = MAX_PATTERNS_PER_PASS) -> DataFrame:
-    """Distinct `key_col` values of rows whose `text` contains a pattern.
+    """Distinct (`key_col`, location) for rows whose text at a location contains a pattern.
 
-    `patterns` has one text column.  It is counted first; chunks of at most
+    `texts` maps a location name to the text column searched there; all
+    locations are searched in the same pass over `df`.  `patterns` has one
+    text column.  It is counted first; chunks of at most
     `max_patterns_per_pass` patterns are broadcast one at a time.
     """
     spark = df.sparkSession
@@ -80,8 +82,8 @@ def rows_containing(df: DataFrame, text: Column, patterns: DataFrame, key_col: s
     found = None
     for c in range(chunks):
         part = patterns if chunks == 1 else patterns.where(F.pmod(F.xxhash64(col), F.lit(chunks)) == c)
-        values = [r[0] for r in part.collect()]
-        bc = spark.sparkContext.broadcast(values)
-        hits = df.where(contains_any(text, bc)).select(key_col)
-        found = hits if found is None else found.unionByName(hits)
+        bc = spark.sparkContext.broadcast([r[0] for r in part.collect()])
+        hits = F.array_compact(F.array(*[F.when(contains_any(text, bc), F.lit(loc)) for loc, text in texts.items()]))
+        rows = df.select(F.col(key_col), F.explode(hits).alias("location"))
+        found = rows if found is None else found.unionByName(rows)
     return found.distinct()

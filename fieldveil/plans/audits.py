@@ -93,11 +93,9 @@ def residual_pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     by_email = (subject_events(emails, subject_ids(watched, "watched"), event_key="watched")
                 .select("event_id", F.lit("email").alias("location")))
     values = F.array_join(F.transform(F.map_values(F.col("attributes")), lambda v: F.lower(v)), "\u0000")
-    in_attributes = rows_containing(after, values, watched, "event_id").select(
-        "event_id", F.lit("attributes").alias("location"))
-    in_context = rows_containing(after, F.lower(F.col("context")), watched, "event_id").select(
-        "event_id", F.lit("context").alias("location"))
-    return by_email.unionByName(in_attributes).unionByName(in_context).distinct()
+    in_text = rows_containing(after, {"attributes": values, "context": F.lower(F.col("context"))}, watched,
+                              "event_id")
+    return by_email.unionByName(in_text).distinct()
 
 
 def affected_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
