@@ -43,7 +43,7 @@ CORE_SHARE = 0.75
 STEPS = 4
 LEAST_GROUP = 100
 #: A vector of normal data lies beyond the cut-off with this probability.
-FALSE_ALARMS = 1e-9
+FALSE_ALARMS = 1e-3
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
