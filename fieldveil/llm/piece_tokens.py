@@ -8,8 +8,8 @@ spaces or across a line break, so texts are cut there, equal segments are merged
 once, and many segments are merged side by side in numpy arrays.  Characters
 outside the vocabulary become one token per UTF-8 byte.
 
-Every Arrow batch compares its new segments with the sentencepiece library, both
-ways.  Where the two differ the library's ids are used, and a warning is logged.
+Every Arrow batch compares its new segments with the sentencepiece library.
+Where the two differ the library's ids are used, and a warning is logged.
 
 A null text counts as empty and has no tokens.  Repeated rows are encoded alike,
 and an empty table gives an empty result.
@@ -23,6 +23,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,9 @@ NO_MERGE = np.iinfo(np.int64).max
 #: Segments with more symbols are merged one by one, with a heap.
 SIDE_BY_SIDE = 48
 #: Segments that a worker remembers between batches.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
+#: Characters that are cut into segments at once.
+AT_ONCE = 4_000_000
 
 log = logging.getLogger("fieldveil")
 
@@ -68,8 +71,14 @@ class MergeVocabulary:
                        for k in range(1, len(piece)) if piece[:k] in ids and piece[k:] in ids)
         self.pairs, self.places, self.merged = map(np.array, zip(*pairs))
         self.merges = {pair: (place, i) for pair, place, i in pairs}
-        crossing = any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", piece, re.S) for piece in pieces.values())
-        self.segments = re.compile("(?s).+" if crossing else f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
+        # Where no piece can reach across: before a run of spaces, around line breaks, between a letter and these marks.
+        def across(pattern: str) -> bool:
+            return any(re.search(pattern, piece, re.S) for piece in pieces.values())
+
+        marks = "".join(c for c in ".,;:!?" if not across(f"[^\\W\\d_][{c}]"))
+        word = f"{SPACE}*[^\\W\\d_]++(?=[{marks}{SPACE}\n]|\\Z)"
+        self.segments = re.compile("(?s).+" if across(f"[^{SPACE}]{SPACE}|.\n|\n.") else
+                                   f"{word}|{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
         self.line_break = library.encode("\n")
         self.known: dict[str, bytes] = {}
 
@@ -131,48 +140,54 @@ class MergeVocabulary:
         order = np.argsort(owner, kind="stable")
         return symbols[order], owner[order]
 
-    def merge(self, segments: list[str]) -> list[list[int]]:
-        """Token ids of each segment, by the agenda alone."""
-        found: list[list[int]] = [[]] * len(segments)
-        short = [n for n, s in enumerate(segments) if len(s) <= SIDE_BY_SIDE]
-        if short:
+    def merge(self, segments: list[str]) -> list[bytes]:
+        """Token ids of each segment as 32-bit integers, by the agenda alone."""
+        found = [b""] * len(segments)
+        short = np.array([n for n, s in enumerate(segments) if 0 < len(s) <= SIDE_BY_SIDE], np.int64)
+        if len(short):
             text = "".join(segments[n] for n in short)
             owner = np.repeat(short, [len(segments[n]) for n in short])
             symbols = np.fromiter(map(self.symbols.__getitem__, text), np.int64, len(text))
             symbols, owner = self._merge_side_by_side(symbols, owner)
-            ends = np.searchsorted(owner, short, side="right")
-            values = symbols.tolist()
-            for n, start, end in zip(short, [0, *ends[:-1].tolist()], ends.tolist()):
-                found[n] = values[start:end]
+            data, ends = symbols.astype(np.int32).tobytes(), 4 * np.searchsorted(owner, short, side="right")
+            for n, start, end in zip(short.tolist(), [0, *ends[:-1].tolist()], ends.tolist()):
+                found[n] = data[start:end]
+            for n in np.unique(owner[symbols < 0]).tolist():
+                found[n] = self._spelled(np.frombuffer(found[n], np.int32).tolist())
         for n, segment in enumerate(segments):
             if len(segment) > SIDE_BY_SIDE:
-                found[n] = self._merge_one([self.symbols[c] for c in segment])
-        return [ids if min(ids, default=0) >= 0 else self._spelled(ids) for ids in found]
+                found[n] = self._spelled(self._merge_one([self.symbols[c] for c in segment]))
+        return found
 
-    def _spelled(self, ids: list[int]) -> list[int]:
-        return [token for i in ids for token in
-                ([i] if i >= 0 else [self.byte_ids[b] for b in chr(-i - 1).encode()])]
+    def _spelled(self, symbols: list[int]) -> bytes:
+        """The ids of `symbols`, with the bytes of characters outside the vocabulary."""
+        ids = [i for s in symbols for i in ([s] if s >= 0 else [self.byte_ids[b] for b in chr(-s - 1).encode()])]
+        return np.array(ids, np.int32).tobytes()
 
     def _learn(self, segments: list[str]) -> None:
         """Merge new segments, compare them with the library, and remember them."""
-        if len(self.known) + len(segments) > REMEMBERED:
-            self.known.clear()
-        led = [s.startswith(SPACE) for s in segments]  # the library itself puts a space before a text
-        theirs = self.library.encode([s[1:] if lead else "\n" + s for s, lead in zip(segments, led)], num_threads=1)
-        theirs = [ids if lead else ids[len(self.line_break):] for ids, lead in zip(theirs, led)]
-        for segment, ours, ids in zip(segments, self.merge(segments), theirs):
-            # A lone space before an empty text has no counterpart in the library.
-            if ours != ids and segment != SPACE:
+        # The library puts a space before a text; a line break keeps it away from segments that do not start with one.
+        theirs = self.library.encode([s[1:] if s[0] == SPACE else "\n" + s for s in segments], num_threads=1)
+        ours, skipped = self.merge(segments), len(self.line_break)
+        for segment, merged, ids in zip(segments, ours, theirs):
+            if segment[0] != SPACE:
+                ids = ids[skipped:]
+            packed = pack(f"{len(ids)}i", *ids)
+            # A lone space stands before an empty text, which the library leaves empty.
+            self.known[segment] = packed if segment != SPACE else merged
+            if packed != merged and segment != SPACE:
                 log.warning("the library encodes %r otherwise", segment[:80])
-                ours = ids
-            self.known[segment] = np.array(ours, np.int32).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if len(texts) > 1 and sum(map(len, texts)) > AT_ONCE:
+            half = len(texts) // 2
+            return self.encode(texts[:half]) + self.encode(texts[half:])
         cut = [self.segments.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        if new := list(set().union(*cut).difference(self.known)):
+        met = set().union(*cut)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        if new := list(met.difference(self.known)):
             self._learn(new)
-            if missing := set().union(*cut).difference(self.known):  # forgotten to make room
-                self._learn(list(missing))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, segments)), np.int32) for segments in cut]
 
     def decode(self, ids: np.ndarray) -> str:

@@ -80,7 +80,9 @@ def text_statistics(text: str | None) -> tuple:
     marks = len(solid) - len(solid.translate(None, b"!?.,:;-_=+/()[]{}\"'"))
     # Shares are drawn towards usual values by a few made-up words, so that short texts do not stand out by chance,
     # and their square roots spread evenly.
-    share = lambda part, whole, usual, weight: math.sqrt((part + usual * weight) / (whole + weight))
+    def share(part: int, whole: int, usual: float, weight: int) -> float:
+        return math.sqrt((part + usual * weight) / (whole + weight))
+
     return (n, chars, symbols, doubled, repeated, [
         math.log((chars + 5.5 * 20) / (n + 20)), share(symbols, chars, 0, 200), share(doubled, len(lines), 0, 5),
         share(repeated, n, 0, 50), share(capitals, chars, 0.03, 200), share(marks, chars, 0.03, 200)])

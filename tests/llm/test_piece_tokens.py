@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from fieldveil.llm import piece_tokens
@@ -26,10 +27,10 @@ def invented(n):
 def test_agenda_alone_equals_the_library(words):
     for text in TEXTS + invented(500):
         segments = words.segments.findall(piece_tokens.SPACE + text.replace(" ", piece_tokens.SPACE)) if text else []
-        ids = [i for s in words.merge(segments) for i in s]
+        ids = np.frombuffer(b"".join(words.merge(segments)), np.int32).tolist()
         assert ids == words.library.encode(text)
-        heap = [i for s in segments for i in words._spelled(words._merge_one([words.symbols[c] for c in s]))]
-        assert heap == ids
+        one_by_one = b"".join(words._spelled(words._merge_one([words.symbols[c] for c in s])) for s in segments)
+        assert np.frombuffer(one_by_one, np.int32).tolist() == ids
 
 
 def test_decoding_equals_the_library(words):
