@@ -30,7 +30,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -42,7 +42,7 @@ PARITY_BITS = 1024
 BAND_RATIO = 1.35
 ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Members of a group that the others are compared with, round by round; the last round leaves no pair out.
-ROUNDS = (1, 8, 64, 2**31 - 1)
+ROUNDS = (1, 16, 2**31 - 1)
 
 
 def shingles(text: str | None, length: int) -> np.ndarray:
@@ -119,16 +119,18 @@ def _spare(size: int, percent: int) -> int:
 
 
 def _groups(classes: DataFrame) -> DataFrame:
-    """(word, id, size, rank): classes that have a sketch word in common with others, ranked within the word."""
+    """(word, id, rank): classes that have a sketch word in common with others, ranked within the word."""
     words = classes.select("id", "n_shingles", "spare", F.explode("words").alias("word"))
     same = Window.partitionBy("word")
     words = words.withColumn("members", F.count("*").over(same)).where("members > 1")
     # Each sketch may leave out `spare` words; leaving them out of both sketches together keeps within that.
-    crowded = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("members"), "word"))
-    words = words.withColumn("crowded", crowded).where("crowded > spare")
-    return (words.withColumn("rank", F.row_number().over(same.orderBy("id")))
+    own = Window.partitionBy("id")
+    words = words.withColumns({"crowded": F.row_number().over(own.orderBy(F.desc("members"), "word")),
+                               "met": F.sum("members").over(own)}).where("crowded > spare")
+    # The text that a group's copies were made from meets the most others, so it comes first.
+    return (words.withColumn("rank", F.row_number().over(same.orderBy(F.desc("met"), "id")))
             .withColumn("members", F.count("*").over(same)).where("members > 1")
-            .select("word", "id", "n_shingles", "rank"))
+            .select("word", "id", "rank"))
 
 
 def _overlapping(length: int, percent: int):
@@ -148,16 +150,40 @@ def _overlapping(length: int, percent: int):
     return overlapping
 
 
-def _pairs(groups: DataFrame, labels: DataFrame | None, first: int, last: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of unconnected members, a being of rank `first` to `last` in a group of both."""
+def _close(a: str, b: str, percent: int) -> Column:
+    """Whether the bit parities of two sets allow them to overlap enough."""
+    apart = sum((F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_BITS // 64)),
+                F.lit(0))
+    small, large = (pick(f"{a}.n_shingles", f"{b}.n_shingles") for pick in (F.least, F.greatest))
+    return (100 * small >= percent * large) & ((100 + percent) * apart <= (100 - percent) * (small + large))
+
+
+def _first_pairs(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Close pairs (a, b) of each group's first member and the others."""
+    first = groups.where("rank = 1").select("word", F.col("id").alias("a"))
+    pairs = groups.where("rank > 1").join(first, "word").select("a", F.col("id").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.struct("n_shingles", "parity").alias(f"{side}_set")), side)
+    return pairs.where(_close("a_set", "b_set", percent)).select("a", "b")
+
+
+def _open_groups(groups: DataFrame, labels: DataFrame | None, sets: DataFrame) -> DataFrame:
+    """The groups whose members are not all connected, with what their comparison needs."""
+    label = F.col("id")
     if labels is not None:
-        groups = groups.join(labels, "id", "left")
-    label = F.lit(None).cast("long") if labels is None else F.col("label")
-    groups = groups.select("word", "id", "n_shingles", "rank", F.coalesce(label, "id").alias("label"))
+        groups, label = groups.join(labels, "id", "left"), F.coalesce("label", "id")
+    same = Window.partitionBy("word")
+    groups = groups.select("word", "id", "rank", label.alias("label"))
+    groups = groups.withColumns({"low": F.min("label").over(same), "high": F.max("label").over(same),
+                                 "members": F.count("*").over(same)})
+    return (groups.where("low != high and members > 2").join(sets, "id")
+            .select("word", "id", "rank", "label", "n_shingles", "parity"))
+
+
+def _further_pairs(groups: DataFrame, first: int, last: int, percent: int) -> DataFrame:
+    """Close pairs of unconnected members, one of them of rank `first` to `last`."""
     a, b = groups.where(F.col("rank").between(first, last)).alias("a"), groups.alias("b")
-    small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
-    return (a.join(b, F.expr("a.word = b.word and b.rank > a.rank and a.label != b.label"))
-            .where(100 * small >= percent * large)
+    return (a.join(b, F.expr("a.word = b.word and b.rank > a.rank and a.label != b.label") & _close("a", "b", percent))
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
 
 
@@ -176,20 +202,17 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_colum
         F.first("words").alias("words"), F.first("parity").alias("parity")), "sketch-classes")
     groups = stored(_groups(classes), "sketch-groups")
     texts = stored(docs.join(groups.select("id").distinct(), "id").dropDuplicates(["id"]), "sketch-texts")
-    parities = classes.select("id", "n_shingles", "parity")
+    sets = classes.select("id", "n_shingles", "parity")
 
     links, labels, first = None, None, 1
     for last in ROUNDS:
-        if not groups.where(F.col("rank") > first).head(1):
-            break
-        pairs = _pairs(groups, labels, first, last, percent)
-        for side in ("a", "b"):
-            pairs = pairs.join(parities.select(F.col("id").alias(side), F.struct("n_shingles", "parity").alias(f"{side}_set")),
-                               side)
-        apart = F.aggregate(F.zip_with("a_set.parity", "b_set.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                            F.lit(0), lambda total, bits: total + bits)
-        close = (100 + percent) * apart <= (100 - percent) * (F.col("a_set.n_shingles") + F.col("b_set.n_shingles"))
-        pairs = pairs.where(close).select("a", "b")
+        if first == 1:
+            pairs = _first_pairs(groups, sets, percent)
+        else:
+            groups_left = stored(_open_groups(groups, labels, sets), "sketch-groups")
+            if not groups_left.head(1):
+                break
+            pairs = _further_pairs(groups_left, first, last, percent)
         for side in ("b", "a"):
             pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"{side}_text")), side)
         found = stored(pairs.where(_overlapping(length, percent)("a_text", "b_text"))
