@@ -30,14 +30,30 @@ SPELLINGS = (
     (r"^(this|the) (work|software|project|text|document|code|file) is ", ""), (r"\bunder the\b", "under"),
     (r"\bterms of (the )?", ""),
 )
+#: A text that any of them changes holds one of these.
+SPELLED = ("licence", "sub license", "non infring", "copyright", "organisation", "and or", "version ", " v", "under the",
+           "terms of ", "work is ", "software is ", "project is ", "text is ", "document is ", "code is ", "file is ")
+CLAIMS = r"(?m)^\W*(copyright\b(?=\W*(\(c\)|©|\d|by\b))|\(c\)|©|all rights reserved).*$"
 
 
-def canonical(text: Column) -> Column:
-    """The form in which copies of a licence agree."""
-    claims = r"(?m)^\W*(copyright\b(?=\W*(\(c\)|©|\d|by\b))|\(c\)|©|all rights reserved).*$"
-    text = F.regexp_replace(F.lower(text), claims, "")
-    text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
-    return reduce(lambda column, pair: F.regexp_replace(column, *pair), SPELLINGS, text)
+def _plain(text: Column) -> Column:
+    """Lines in lower case, without punctuation and copyright claims."""
+    text = F.lower(text)
+    claimed = text.contains("copyright") | text.contains("(c)") | text.contains("©") | text.contains("all rights")
+    return F.regexp_replace(F.when(claimed, F.regexp_replace(text, CLAIMS, "")).otherwise(text), r"[^\p{L}\p{N}\n]+", " ")
+
+
+def _whole(plain: Column) -> Column:
+    """The lines of a plain text as one."""
+    return F.trim(F.regexp_replace(F.replace(plain, F.lit("\n"), F.lit(" ")), " {2,}", " "))
+
+
+def _digests(texts: DataFrame) -> DataFrame:
+    """`texts` with the digest of their column `text` in its place, one spelling for words that mean the same."""
+    text = F.col("text")
+    spelled = reduce(lambda column, pair: F.regexp_replace(column, *pair), SPELLINGS, text)
+    changed = reduce(lambda found, word: found | text.contains(word), SPELLED, text.startswith("v"))
+    return texts.withColumn("digest", F.sha2(F.when(changed, spelled).otherwise(text), 256)).drop("text")
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -52,13 +68,13 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     `line` counts from 1; it is 0 where the whole text is the licence.
     """
-    digests = known.select("license", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct()
+    digests = _digests(known.select("license", _whole(_plain(F.col("text"))).alias("text"))).distinct()
+    docs = docs.where("text is not null").select("doc_id", _plain(F.col("text")).alias("plain"))
     # A one-line text is looked up once, as a whole.
-    lines = F.split("text", "\n")
-    texts = F.when(F.size(lines) == 1, F.array("text")).otherwise(F.concat(F.array("text"), lines))
-    return (docs.where("text is not null").select("doc_id", F.posexplode(texts).alias("line", "text"))
-            .select("doc_id", "line", canonical(F.col("text")).alias("text")).where("text != ''")
-            .select("doc_id", "line", F.sha2("text", 256).alias("digest"))
+    lines = F.split("plain", "\n")
+    texts = F.when(F.size(lines) == 1, F.array(F.trim("plain"))).otherwise(
+        F.concat(F.array(_whole(F.col("plain"))), F.transform(lines, lambda line: F.trim(line))))
+    return (_digests(docs.select("doc_id", F.posexplode(texts).alias("line", "text")).where("text != ''"))
             .join(digests, "digest").select("doc_id", "license", "line"))
 
 
