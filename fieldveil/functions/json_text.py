@@ -7,6 +7,8 @@ as an Arrow-batched pandas UDF using the standard `json` module.  Callers pass
 the text only for rows that must change (null for the rest), so unflagged rows
 cost nothing and keep their bytes exactly.
 
+Half of a surrogate pair counts as U+FFFD where a text is hashed.
+
 For each path the present value is rewritten by its JSON type: text to its
 SHA-256 hex, a number to a keyed draw in [0, 1), a boolean to a keyed random
 boolean, arrays element by element, objects value by value, null kept.  Absent
@@ -16,8 +18,10 @@ keys stay absent; a path crossing an array applies to every element.
 from __future__ import annotations
 
 import json
+import math
+import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column
@@ -47,17 +51,37 @@ RESULT_TYPE = T.StructType([
 ])
 
 
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
+
+
 def _reject_constant(name: str) -> float:
     raise ValueError(f"not valid JSON: {name}")
 
 
+#: Starts the text that stands for a number which Python cannot hold, such as 1e999, until it is written again.
+NUMBER_TEXT = "\ue000number:"
+
+
+def _number(kind: type) -> Callable[[str], object]:
+    def parsed(digits: str) -> object:
+        if len(digits) > 4000 or kind is float and math.isinf(float(digits)):
+            return NUMBER_TEXT + digits
+        return kind(digits)
+
+    return parsed
+
+
 def parse_strict(text: str) -> object:
-    """json.loads that refuses NaN and Infinity, which JSON does not allow."""
-    return json.loads(text, parse_constant=_reject_constant)
+    """json.loads that refuses NaN and Infinity, which JSON does not allow, and keeps numbers of any size."""
+    return json.loads(text, parse_constant=_reject_constant, parse_int=_number(int), parse_float=_number(float))
 
 
 def dump_compact(obj: object) -> str:
-    return json.dumps(obj, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+    text = json.dumps(obj, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+    if NUMBER_TEXT in text:
+        text = re.sub(f'"{NUMBER_TEXT}([-+.0-9eE]+)"', r"\1", text)
+    # Half of a surrogate pair cannot be stored as text; as an escape it stays what it was.
+    return "".join(f"\\u{ord(c):04x}" if 0xD800 <= ord(c) < 0xE000 else c for c in text) if _HALF_PAIR.search(text) else text
 
 
 def rewrite_json_value(value: object, label: str, key: str | None, extra: tuple, encoding: str, seed: int) -> object:
@@ -66,10 +90,10 @@ def rewrite_json_value(value: object, label: str, key: str | None, extra: tuple,
         return None
     if isinstance(value, bool):
         return keyed_uniform_py(seed, label, key, extra) >= 0.5
-    if isinstance(value, (int, float)):
+    if isinstance(value, (int, float)) or isinstance(value, str) and value.startswith(NUMBER_TEXT):
         return keyed_uniform_py(seed, label, key, extra)
     if isinstance(value, str):
-        return sha256_hex_py(value, encoding)
+        return sha256_hex_py(_HALF_PAIR.sub("\ufffd", value), encoding)
     if isinstance(value, list):
         return [rewrite_json_value(v, label, key, extra + (i,), encoding, seed) for i, v in enumerate(value)]
     if isinstance(value, dict):

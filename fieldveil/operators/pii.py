@@ -6,13 +6,13 @@ many patterns at once is done with an Aho-Corasick automaton per Python worker,
 inside an Arrow-batched pandas UDF: one pass over each text, whatever the number
 of patterns.  The pattern set is computed by Spark, counted, and shipped as a
 broadcast variable only below `max_patterns_per_pass`; a larger set is split
-into hash chunks, one pass each, so every pattern is still searched.  Rows whose
-text holds no `@` never reach Python.
+into hash chunks, one pass each, so every pattern is still searched.  Where all
+patterns hold an `@`, texts without one never reach Python.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,35 +22,20 @@ from fieldveil.functions.json_text import ship_by_value
 
 MAX_PATTERNS_PER_PASS = 200_000
 
-_MATCHERS: dict[int, Callable[[str], bool]] = {}
-
-
-def _matcher(bc) -> Callable[[str], bool]:
-    """Build (once per worker and broadcast) a function text -> contains any pattern."""
-    found = _MATCHERS.get(id(bc))
-    if found is not None:
-        return found
-    patterns = [p for p in bc.value if p]
+def _matcher(patterns: list[str]) -> Callable[[str], bool]:
+    """A function text -> contains any pattern."""
+    patterns = [p for p in patterns if p]
     try:
         import ahocorasick
     except ImportError:
-        def contains(text: str) -> bool:
-            return any(p in text for p in patterns)
-    else:
-        automaton = ahocorasick.Automaton()
-        for p in patterns:
-            automaton.add_word(p, p)
-        if patterns:
-            automaton.make_automaton()
-
-        def contains(text: str) -> bool:
-            if not patterns:
-                return False
-            for _ in automaton.iter(text):
-                return True
-            return False
-    _MATCHERS[id(bc)] = contains
-    return contains
+        return lambda text: any(p in text for p in patterns)
+    automaton = ahocorasick.Automaton()
+    for p in patterns:
+        automaton.add_word(p, p)
+    if not patterns:
+        return lambda text: False
+    automaton.make_automaton()
+    return lambda text: next(automaton.iter(text), None) is not None
 
 
 def contains_any(text: Column, patterns_bc) -> Column:
@@ -58,11 +43,13 @@ def contains_any(text: Column, patterns_bc) -> Column:
     ship_by_value()
 
     @F.pandas_udf("boolean")
-    def search(texts: pd.Series) -> pd.Series:
-        contains = _matcher(patterns_bc)
-        return texts.map(lambda t: bool(t) and contains(t)).astype(bool)
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        contains = _matcher(patterns_bc.value)
+        for texts in batches:
+            yield texts.map(lambda t: bool(t) and contains(t)).astype(bool)
 
-    guarded = F.when(F.instr(text, "@") > 0, text)
+    # Where every pattern holds an `@`, texts without one need not reach Python.
+    guarded = F.when(F.instr(text, "@") > 0, text) if all("@" in p for p in patterns_bc.value if p) else text
     return F.coalesce(search(guarded), F.lit(False))
 
 

@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 
 from fieldveil.operators.paths import known_paths
 
-MAX_RULES = 10_000
 
 
 def strip_spaces(col: Column) -> Column:
@@ -91,9 +90,7 @@ def validate_field_rules(rules: DataFrame, schema: T.StructType, *, json_columns
 def enabled_rule_paths(rules: DataFrame, schema: T.StructType, *, json_columns: Sequence[str] = ("context",)) -> list[str]:
     """The paths to apply, in rule order; raises if an enabled rule is unknown."""
     checked = validate_field_rules(rules, schema, json_columns=json_columns)
-    rows = checked.where(F.col("status").isin("ok", "unknown")).orderBy("rule_id").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} field rules")
+    rows = checked.where(F.col("status").isin("ok", "unknown")).orderBy("rule_id").collect()
     unknown = [r["path"] for r in rows if r["status"] == "unknown"]
     if unknown:
         raise KeyError(f"enabled field rules name unknown paths: {unknown}")

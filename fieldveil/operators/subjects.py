@@ -114,9 +114,9 @@ def flag_subjects(events: DataFrame, subjects: DataFrame, *, event_key: str = "u
     n_subjects = subjects.count()
     if n_subjects <= broadcast_limit:
         joined = events.join(F.broadcast(subj), event_id == F.col("_subject_id"), how)
-    elif events.isStreaming:
-        # A stream cannot be sampled for hot keys up front; AQE is off for
-        # streams, so this is a plain shuffle join on the key.
+    elif events.isStreaming or how in ("right", "right_outer", "rightouter", "full", "outer", "full_outer", "fullouter"):
+        # A stream cannot be sampled for hot keys up front, and copies of hot
+        # subjects would come out as unmatched rows of their own.
         joined = events.join(subj, event_id == F.col("_subject_id"), how)
     else:
         hot = _hot_keys(events.select(event_id.alias("_event_id")), "_event_id", hot_sample_fraction,

@@ -1,150 +1,139 @@
 """Rewriting stored, day-partitioned event data in place, safely and restartably.
 
 A stored dataset is laid out as `<root>/event_date=YYYY-MM-DD/part-*.parquet`.
-Anonymizing it in place means rewriting only the days that hold subjects'
-events, without ever overwriting a folder that is being read, and without
-hashing any value twice when a run is repeated or resumed:
-
-1. The affected days are found by a semi join of the stored rows (only the key
-   and day columns are read) against the size-checked subject set.
-2. Those days, and only those (partition pruning), are anonymized and written
-   to `<root>/_staging/<run>/`; each staged day gets a marker file naming the
-   run.  Folders starting with `_` are invisible to Spark readers.
-3. Row counts per day are compared between staging and the live data; any
+Each stored row tells in the column `_erased` whether it is anonymized already;
+rows without that column are not.  So a run never hashes a value twice, whatever
+was asked before and in which order, and events that arrive late for a user who
+was handled earlier are anonymized by the next run.
+
+1. Days left between their two renames by a stopped run are put in place.
+2. The affected days are found by a semi join of the rows not yet anonymized
+   (only the key, day and marker are read) against the size-checked subjects.
+3. Those days, and only those (partition pruning), are anonymized and written
+   to `<root>/_staging/<run>/`.  Folders starting with `_` are invisible to
+   Spark readers.
+4. Row counts per day are compared between staging and the live data; any
    difference stops the run before anything is swapped.
-4. Each day is swapped by two renames: the live folder moves to
-   `<root>/_replaced/<run>/`, the staged folder takes its place.  The marker
-   travels with the data, so "this day already holds the run's result" is
-   known atomically with the swap (on HDFS and local disks; renames on object
-   stores are not atomic).  A day interrupted between the two renames is
-   completed on the next attempt.  The replaced folders keep the old data
-   readable until the operator removes them.
-
-The run id is a fingerprint of the subject set, so rerunning the same request
-finds every affected day already marked and rewrites nothing.
+5. Each day is swapped by two renames: the live folder moves to
+   `<root>/_replaced/<run>/`, the staged folder takes its place.  Renames are
+   atomic on HDFS and local disks, not on object stores.
+
+The folders under `_replaced` hold the old, readable data.  The operator removes
+them once the result is checked; until then the erasure is not complete.  One run
+at a time may work on a dataset.
 """
 
 from __future__ import annotations
 
 import datetime
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldveil.functions.draws import row_key_column
 from fieldveil.operators.rewrite import FLAG, anonymize_fields
 from fieldveil.plans.erasure import ANONYMIZE_EVENTS_SQL
-from fieldveil.operators.subjects import flag_subjects, subject_events
+from fieldveil.operators.subjects import flag_subjects, subject_events, subject_ids
 from fieldveil.session import list_dirs, log, path_exists, rename, write_marker
 from fieldveil.sources.schemas import SEVEN_FIELDS
 from fieldveil.sources.sinks import utc_date
 
 DAY = "event_date"
-MAX_DAYS = 100_000
-
-
-def subject_fingerprint(subjects: DataFrame, key: str) -> str:
-    """An order-free fingerprint of a subject set: count and xor of 64-bit hashes."""
-    row = subjects.select(F.count(F.lit(1)).alias("n"),
-                          F.coalesce(F.bit_xor(F.xxhash64(F.col(key))), F.lit(0)).alias("x")).first()
-    return f"{row['n']}-{row['x'] & 0xFFFFFFFFFFFFFFFF:016x}"
+ERASED = "_erased"
+READY = "_READY"
 
 
 def _day_dir(root: str, day) -> str:
     return f"{root}/{DAY}={day}"
 
 
-def _marker(run_id: str) -> str:
-    return f"_ERASED_{run_id}"
+def stored_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The live rows with their day and marker, which is null in files written without one."""
+    schema = spark.read.parquet(root).schema
+    if ERASED not in schema.names:
+        schema = T.StructType(schema.fields).add(ERASED, T.BooleanType())
+    return spark.read.schema(schema).parquet(root)
+
+
+def finish_stopped_swaps(spark: SparkSession, root: str) -> list[str]:
+    """Put staged days in place whose live folder a stopped run had moved away already.
+
+    What else such a run staged may be out of date; it is set aside under `_abandoned`.
+    """
+    finished = []
+    for run in list_dirs(spark, f"{root}/_staging"):
+        staging = f"{root}/_staging/{run}"
+        for name in list_dirs(spark, staging):
+            if not path_exists(spark, f"{root}/{name}") and path_exists(spark, f"{staging}/{name}/{READY}"):
+                rename(spark, f"{staging}/{name}", f"{root}/{name}")
+                finished.append(name.split("=", 1)[-1])
+        rename(spark, staging, f"{root}/_abandoned/{run}")
+    return finished
 
 
 def affected_days(stored: DataFrame, subjects: DataFrame, event_key: str = "uuid") -> list:
-    """Days (partition values) holding at least one subject's row; a bounded list."""
-    days = (subject_events(stored.select(event_key, DAY), subjects, event_key=event_key)
-            .select(DAY).distinct().orderBy(DAY).limit(MAX_DAYS + 1).collect())
-    if len(days) > MAX_DAYS:
-        raise ValueError("too many affected partitions")
-    return [r[0] for r in days]
+    """Days (partition values) that hold at least one subject's row not yet anonymized."""
+    if ERASED in stored.columns:
+        stored = stored.where(~F.coalesce(ERASED, F.lit(False)))
+    days = subject_events(stored.select(event_key, DAY), subjects, event_key=event_key).select(DAY).distinct()
+    return [r[0] for r in days.orderBy(DAY).collect()]
 
 
 def replace_in_place(spark: SparkSession, root: str, subjects: DataFrame, *, fields: Sequence[str] = SEVEN_FIELDS,
-                     event_key: str = "uuid", row_key: Sequence[str] = ("event_id",), run_id: str | None = None,
-                     seed: int = 0) -> dict:
+                     event_key: str = "uuid", row_key: Sequence[str] = ("event_id",), seed: int = 0) -> dict:
     """Anonymize `fields` of subjects' rows in the day-partitioned dataset at `root`.
 
-    Returns a summary: run id, affected days, days swapped now, days already
-    done.  Raises (leaving live data as it was) if staged counts differ.
+    Returns a summary: run id, days swapped now, days finished for a stopped
+    run, and the folder with the replaced data.  Raises (leaving live data as it
+    was) if staged counts differ.
     """
-    run = run_id or subject_fingerprint(subjects, subjects.columns[0])
-    stored = spark.read.parquet(root)
+    finished = finish_stopped_swaps(spark, root)
+    run = uuid.uuid4().hex[:12]
+    stored = stored_rows(spark, root)
     days = affected_days(stored, subjects, event_key)
-    marker = _marker(run)
-    staging = f"{root}/_staging/{run}"
-    replaced = f"{root}/_replaced/{run}"
-
-    done, pending = [], []
-    for d in days:
-        live = _day_dir(root, d)
-        staged = _day_dir(staging, d)
-        if path_exists(spark, f"{live}/{marker}"):
-            done.append(d)
-        elif not path_exists(spark, live) and path_exists(spark, f"{staged}/{marker}"):
-            rename(spark, staged, live)
-            done.append(d)
-        else:
-            pending.append(d)
-
-    if pending:
-        day_values = [str(d) for d in pending]
-        part = stored.where(F.col(DAY).cast("string").isin(day_values))
-        flagged = flag_subjects(part, subjects, event_key=event_key)
-        out = anonymize_fields(flagged, fields, row_key=row_key_column(row_key), seed=seed).drop(FLAG)
-        out.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(staging)
-
-        before = {str(r[0]): r[1] for r in part.groupBy(DAY).count().collect()}
-        after = {str(r[0]): r[1] for r in
-                 spark.read.parquet(staging).where(F.col(DAY).cast("string").isin(day_values))
-                      .groupBy(DAY).count().collect()}
+    staging, replaced = f"{root}/_staging/{run}", f"{root}/_replaced/{run}"
+    if days:
+        part = stored.where(F.col(DAY).isin(days))
+        erased = F.coalesce(ERASED, F.lit(False))
+        flagged = flag_subjects(part, subjects, event_key=event_key).withColumn(FLAG, F.when(~erased, F.col(FLAG)))
+        out = anonymize_fields(flagged, fields, row_key=row_key_column(row_key), seed=seed)
+        out = out.withColumn(ERASED, erased | F.col(FLAG).isNotNull()).drop(FLAG)
+        out.hint("rebalance", DAY).write.partitionBy(DAY).parquet(staging)
+
+        before = {r[0]: r[1] for r in part.groupBy(DAY).count().collect()}
+        after = {r[0]: r[1] for r in spark.read.parquet(staging).groupBy(DAY).count().collect()}
         if before != after:
             raise RuntimeError(f"staged row counts differ from the live data; nothing swapped: {before} vs {after}")
-        for d in pending:
-            write_marker(spark, f"{_day_dir(staging, d)}/{marker}", run)
-        for d in pending:
-            live = _day_dir(root, d)
-            rename(spark, live, _day_dir(replaced, d))
-            rename(spark, _day_dir(staging, d), live)
-    summary = {"run_id": run, "affected_days": [str(d) for d in days], "swapped": [str(d) for d in pending],
-               "already_done": [str(d) for d in done], "replaced_folder": replaced}
-    log.info("in-place erasure %s: %d affected days, %d swapped, %d already done", run, len(days),
-             len(pending), len(done))
-    return summary
+        for day in days:
+            write_marker(spark, f"{_day_dir(staging, day)}/{READY}", run)
+        for day in days:
+            rename(spark, _day_dir(root, day), _day_dir(replaced, day))
+            rename(spark, _day_dir(staging, day), _day_dir(root, day))
+    log.info("in-place erasure %s: %d days swapped, %d finished for a stopped run", run, len(days), len(finished))
+    return {"run_id": run, "swapped": [str(d) for d in days], "finished": finished, "replaced_folder": replaced}
 
 
 def merge_erasure(spark: SparkSession, root: str, subjects: DataFrame, *, key: str = "uuid", **kw) -> dict:
-    """Apply subjects not yet applied to the stored table, then record them.
+    """Record `subjects`, then anonymize all rows of every subject recorded so far.
 
-    A ledger of applied subjects lives in `<root>/_erasure_ledger`; subjects
-    already in it are skipped, so repeating a merge with the same requests
-    changes nothing and a later request never re-hashes an earlier subject.
+    The ledger in `<root>/_erasure_ledger` is written first, so a run that stops
+    later is made good by the next one.
     """
     ledger = f"{root}/_erasure_ledger"
-    new = subjects
+    new = subjects.select(F.col(key).cast("string").alias("subject"))
     if path_exists(spark, ledger):
-        applied = spark.read.parquet(ledger).select(F.col("subject").alias(key))
-        new = subjects.join(applied, key, "left_anti")
-    run = subject_fingerprint(new, key)
-    if run.startswith("0-"):
-        log.info("merge: no new subjects")
-        return {"run_id": None, "swapped": []}
-    summary = replace_in_place(spark, root, new, run_id=run, event_key=key, **kw)
-    (new.select(F.col(key).alias("subject")).write.mode("overwrite").parquet(f"{ledger}/run={run}"))
-    return summary
+        new = new.join(spark.read.parquet(ledger).select("subject"), "subject", "left_anti")
+    new.write.mode("append").parquet(ledger)
+    every = subject_ids(spark.read.parquet(ledger).select(F.col("subject").alias(key)), key)
+    return replace_in_place(spark, root, every, event_key=key, **kw)
 
 
 def read_stored(spark: SparkSession, root: str) -> DataFrame:
-    """The live stored dataset, without its day partition column."""
-    return spark.read.parquet(root).drop(DAY)
+    """The live stored dataset, without its day partition and marker columns."""
+    return spark.read.parquet(root).drop(DAY, ERASED)
 
 
 def store_by_day(events: DataFrame, root: str, time_col: str = "event_ts") -> None:
@@ -177,8 +166,7 @@ def anonymize_day_by_day(spark: SparkSession, events: DataFrame, subjects: DataF
     days this invocation handles, leaving the rest to the next one.
     """
     day_col = utc_date(F.col(time_col))
-    all_days = [str(r[0]) for r in events.select(day_col.alias(DAY)).distinct().orderBy(DAY)
-                .limit(MAX_DAYS + 1).collect()]
+    all_days = [str(r[0]) for r in events.select(day_col.alias(DAY)).distinct().orderBy(DAY).collect()]
     finished = {name.split("=", 1)[1] for name in list_dirs(spark, out) if name.startswith(f"{DAY}=")}
     todo = [d for d in all_days if d not in finished]
     if max_days is not None:

@@ -24,7 +24,7 @@ from fieldveil.plans.tables import LINE_ROW_KEY, requested_subjects, table
 from fieldveil.session import path_exists, run_dir
 from fieldveil.sources.inference import infer_json_schema
 from fieldveil.sources.json_documents import BODY, DOC_POS, parse_json_documents, read_json_documents
-from fieldveil.sources.json_lines import CORRUPT, is_blank, parse_json_text
+from fieldveil.sources.json_lines import CORRUPT, is_blank, parse_json_text, parse_whole
 from fieldveil.sources.schemas import DECLARED_EVENT, DOCUMENT_KEYS, SEVEN_FIELDS, event_schema
 from fieldveil.sources.sinks import JSON_READ_OPTIONS, JSON_WRITE_OPTIONS, STATUS, write_split
 
@@ -165,10 +165,10 @@ def anonymize_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     schema: every other key, unknown keys included, survives.  Unflagged lines
     keep their bytes; lines that are not JSON objects are quarantined."""
     lines = event_lines(spark, data_dir).where(~is_blank(F.col("line")))
-    variant = F.try_parse_json(F.col("line"))
+    parsed = parse_whole(F.col("line"), T.StructType([T.StructField("uuid", T.StringType())]))
     staged = lines.select("source_file", "line_no", "line",
-                          (F.col("line").rlike(r"^\s*\{") & variant.isNotNull()).alias("_object"),
-                          F.try_variant_get(variant, "$.uuid", "string").alias("uuid"))
+                          (F.col("line").rlike(r"^\s*\{") & parsed["_end"].isNotNull() & parsed["r"].isNotNull()).alias("_object"),
+                          parsed["r"]["uuid"].alias("uuid"))
     flagged = flag_subjects(staged, requested_subjects(spark, data_dir))
     paths = [split_path(p) for p in SEVEN_FIELDS]
     is_flagged = F.col(FLAG).isNotNull() & F.col("_object")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldveil.sources.json_lines import _retype, _text_schema
+from fieldveil.sources.json_lines import _retype, _text_schema, parse_whole
 
 DOC_POS = "doc_pos"
 BODY = "body"
@@ -36,7 +36,11 @@ def read_json_documents(df: DataFrame, body_col: str, schema: T.StructType, *, k
     for an unreadable file), the declared columns, and body (null for events,
     the raw text of an unreadable file).
     """
-    parsed = F.from_json(F.col(body_col), T.ArrayType(_text_schema(schema), True), {"mode": "PERMISSIVE"})
+    body = F.col(body_col)
+    single = body.rlike(r"^\s*\{")
+    listed = F.when(single, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
+    whole = parse_whole(listed, T.ArrayType(_text_schema(schema), True))
+    parsed = F.when(whole["_end"].isNotNull() & (~single | (F.size(whole["r"]) == 1)), whole["r"])
     staged = df.select(*[F.col(c) for c in keep], F.col(body_col).alias("_body"), parsed.alias("_events"))
     entries = F.when(
         _document_ok(F.col("_events")),

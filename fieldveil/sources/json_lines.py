@@ -144,6 +144,18 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"^\s*$")
 
 
+def parse_whole(text: Column, schema: T.DataType, *more: T.StructField, **options: str) -> Column:
+    """Parse `text` as one JSON value of type `schema`; struct of `r`, the value, and `_end`, null unless all was valid.
+
+    Spark's reader stops after the first value and takes single quotes and NaN.
+    The text is therefore read as the value of a key that another key follows.
+    """
+    wrapped = F.concat(F.lit('{"r":'), text, F.lit(',"_end":1}'))
+    fields = [T.StructField("r", schema), T.StructField("_end", T.IntegerType()), *more]
+    return F.from_json(wrapped, T.StructType(fields), {
+        "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **options})
+
+
 def parse_json_text(df: DataFrame, text_col: str, schema: T.StructType, *, keep: Sequence[str] = (),
                     corrupt_col: str = CORRUPT, skip_blank: bool = True, strict_text: bool = True) -> DataFrame:
     """Parse `df[text_col]` (one JSON object per row) into the columns of `schema`.
@@ -158,13 +170,14 @@ def parse_json_text(df: DataFrame, text_col: str, schema: T.StructType, *, keep:
     src = df.where(~is_blank(text)) if skip_blank else df
     strict = strict_text and _has_text(schema)
     leaves = _variant_schema(schema) if strict else _text_schema(schema)
-    parse_schema = T.StructType(list(leaves.fields) + [T.StructField(corrupt_col, T.StringType())])
-    parsed = F.from_json(text, parse_schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt_col})
+    parsed = parse_whole(text, T.StructType(leaves.fields), T.StructField(corrupt_col, T.StringType()),
+                         columnNameOfCorruptRecord=corrupt_col)
     staged = src.select(*[F.col(c) for c in keep], text.alias("_text"), parsed.alias("_p"))
 
-    p = F.col("_p")
+    p = F.col("_p.r")
     typed = [_typed(p.getField(f.name), f.dataType, strict) for f in schema.fields]
-    malformed = p.isNull() | p.getField(corrupt_col).isNotNull() | _any([b for _, b in typed])
+    whole = F.col("_p._end").isNotNull() & F.col("_p").getField(corrupt_col).isNull()
+    malformed = p.isNull() | ~F.coalesce(whole, F.lit(False)) | _any([b for _, b in typed])
     staged = staged.withColumn("_bad", malformed)
 
     out = [F.col(c) for c in keep]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 import os
 import tempfile
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from compare import normalized
 from fieldveil.functions.hashing import sha256_hex_py as H
+from fieldveil.operators.subjects import subject_ids
 from fieldveil.plans import audits, erasure, inplace, outputs, raw
 from fieldveil.plans.tables import requested_subjects, user_events
 from fieldveil.sources.schemas import SEVEN_FIELDS
@@ -125,7 +127,7 @@ def test_replace_in_place_is_idempotent_and_touches_only_affected_days(spark, sf
     before = {d: sorted(os.listdir(f"{root}/{d}")) for d in days if d.startswith("event_date=")}
     first = inplace.replace_in_place(spark, root, subjects)
     again = inplace.replace_in_place(spark, root, subjects)
-    assert set(first["swapped"]) == affected and again["swapped"] == [] and set(again["already_done"]) == affected
+    assert set(first["swapped"]) == affected and again["swapped"] == [] and again["finished"] == []
     for d, files in before.items():
         if d.split("=", 1)[1] not in affected:
             assert sorted(os.listdir(f"{root}/{d}")) == files
@@ -135,30 +137,55 @@ def test_replace_in_place_is_idempotent_and_touches_only_affected_days(spark, sf
     assert os.path.isdir(f"{root}/_replaced/{first['run_id']}")
 
 
-def test_replace_in_place_finishes_an_interrupted_swap(spark, sf001):
-    root = tempfile.mkdtemp(prefix="inplace-stop-") + "/events"
-    inplace.store_by_day(user_events(spark, sf001), root)
-    subjects = requested_subjects(spark, sf001)
-    run = inplace.subject_fingerprint(subjects, "uuid")
-    calls = {"n": 0}
-    original = inplace.rename
-
-    def failing_rename(spark_, src, dst):
-        calls["n"] += 1
-        if calls["n"] == 5:
-            raise OSError("simulated stop between the two renames of a day")
-        original(spark_, src, dst)
-
-    inplace.rename = failing_rename
-    try:
+def _small_store(spark, users="ABC", days=2):
+    """A stored table with one event a day for each user, made up for the test."""
+    root = tempfile.mkdtemp(prefix="inplace-small-") + "/events"
+    rows = [(n, u, f"{u}{n}@example.com", datetime.datetime(2026, 1, 1 + day, 12))
+            for n, (day, u) in enumerate((d, u) for d in range(days) for u in users)]
+    events = spark.createDataFrame(rows, "event_id long, uuid string, email string, event_ts timestamp")
+    inplace.store_by_day(events, root)
+    return root, events
+
+
+def _subjects(spark, *ids):
+    return subject_ids(spark.createDataFrame([(i,) for i in ids], "uuid string"), "uuid")
+
+
+def _hashed_once(spark, root, events, users):
+    expected = {r.event_id: H(r.email) if r.uuid in users else r.email for r in events.collect()}
+    found = inplace.read_stored(spark, root).collect()
+    assert len(found) == len(expected) and {r.event_id: r.email for r in found} == expected
+
+
+def test_in_place_run_stopped_at_any_rename_is_made_good(spark, monkeypatch):
+    rename = inplace.rename
+    for stop_at in range(1, 5):
+        root, events = _small_store(spark)
+        calls = []
+
+        def stopping(spark_, src, dst):
+            calls.append(src)
+            if len(calls) == stop_at:
+                raise OSError("stopped")
+            rename(spark_, src, dst)
+
+        monkeypatch.setattr(inplace, "rename", stopping)
         with pytest.raises(OSError):
-            inplace.replace_in_place(spark, root, subjects)
-    finally:
-        inplace.rename = original
-    resumed = inplace.replace_in_place(spark, root, subjects)
-    assert resumed["run_id"] == run
-    stored = inplace.read_stored(spark, root)
-    assert normalized(stored.collect()) == normalized(erasure.anonymize_events(spark, sf001).collect())
+            inplace.merge_erasure(spark, root, _subjects(spark, "A"), fields=["email"])
+        monkeypatch.setattr(inplace, "rename", rename)
+        inplace.merge_erasure(spark, root, _subjects(spark, "A", "B"), fields=["email"])
+        _hashed_once(spark, root, events, "AB")
+
+
+def test_repeated_growing_and_late_requests_hash_once(spark):
+    root, events = _small_store(spark)
+    for ids in (["A"], ["B"], ["A"], ["A", "B"]):
+        inplace.replace_in_place(spark, root, _subjects(spark, *ids), fields=["email"])
+    _hashed_once(spark, root, events, "AB")
+    late = spark.createDataFrame([(99, "A", "late@example.com", datetime.datetime(2026, 1, 1, 13))], events.schema)
+    late.write.mode("append").parquet(f"{root}/event_date=2026-01-01")
+    inplace.replace_in_place(spark, root, _subjects(spark, "A"), fields=["email"])
+    _hashed_once(spark, root, events.union(late), "AB")
 
 
 def test_merge_twice_changes_nothing(spark, sf001):

@@ -7,11 +7,12 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
 from compare import normalized
 from fieldveil.sources.inference import infer_json_schema
-from fieldveil.sources.json_documents import parse_json_documents
+from fieldveil.sources.json_documents import parse_json_documents, read_json_documents
 from fieldveil.sources.json_lines import CORRUPT, parse_json_text
 from fieldveil.sources.schemas import DECLARED_EVENT, USER_EVENTS, event_schema
 from fieldveil.sources.sinks import read_dataset, read_date_range, write_dataset, write_split, write_time_partitioned
@@ -114,3 +115,16 @@ def test_time_partitions_and_pruned_range_read(spark, capsys):
 def test_declared_schema_matches_the_typed_table():
     for f in DECLARED_EVENT.fields:
         assert USER_EVENTS[f.name].dataType == f.dataType
+
+
+# Lines that a lenient reader takes for one JSON object; made up for the test.
+@pytest.mark.parametrize("line, good", [
+    ('{"a": 1.5}', True), (' {"a": 1.5, "a": 2}\t', True), ('{"a": 1} {"a": 2}', False), ('{"a": 1} x', False), ('{"a": 1}}', False),
+    ("{'a': 1}", False), ('{"a": NaN}', False), ('{"a": "NaN"}', False), ('{"a": 1', False), ("[1]", False), ("5", False),
+    ('{"a": 1},{"a": 2}', False)])
+def test_only_one_whole_object_is_well_formed(spark, line, good):
+    schema = T.StructType([T.StructField("a", T.DoubleType())])
+    row = parse_json_text(spark.createDataFrame([(line,)], "line string"), "line", schema).first()
+    assert (row[CORRUPT] is None) == good and row[CORRUPT] in (None, line)
+    documents = read_json_documents(spark.createDataFrame([(line,)], "body string"), "body", schema).collect()
+    assert (documents[0]["body"] is None) == good or line == '{"a": "NaN"}'

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from fieldveil.functions.draws import keyed_uniform, keyed_uniform_py
 from fieldveil.functions.hashing import normalize_encoding, sha256_hex, sha256_hex_py
-from fieldveil.functions.json_text import rewrite_document
+from fieldveil.functions.json_text import json_rewrite_column, rewrite_document
 from fieldveil.functions.values import RewriteContext, anonymize_value, check_rewritable
 
 KNOWN = {
@@ -137,3 +137,14 @@ def test_json_document_rewrite_keeps_other_keys():
 ])
 def test_json_document_edge_cases(text, expected):
     assert rewrite_document(text, [("ip",)], "", "1", "utf-8", 0) == expected
+
+
+def test_odd_json_texts_are_rewritten_and_keep_their_other_keys(spark):
+    # Half a surrogate pair, and numbers that Python cannot hold; made up for the test.
+    long = "9" * 5000
+    texts = ['{"email": "\\ud83d", "x": "\\udc00 é"}', '{"email": "a", "x": 1e999}', f'{{"email": {long}, "x": {long}}}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = [r.r for r in df.select(json_rewrite_column(F.col("t"), F.lit("k"), [("email",)], "").alias("r")).collect()]
+    assert all(r.ok and r.changed for r in rows)
+    assert rows[0].text.endswith('"x":"\\udc00 é"}') and rows[1].text.endswith('"x":1e999}')
+    assert rows[2].text.endswith(f'"x":{long}}}') and rows[2].text.startswith('{"email":0.')
