@@ -57,8 +57,10 @@ class JobSpec:
     (0.3 in compatibility runs); None keeps every subject.
     unmatched / skip_falsy_nested: literal-compatibility switches.
     provenance_col: column receiving each event's source file (None: none).
-    events_schema: declared schema for the events (None: inferred from JSON);
-    with one, malformed records go to quarantine_path and not to the output.
+    events_schema: declared schema for the events (None: inferred from JSON).
+    quarantine_path: where malformed records go, never to the output (None:
+    beside the output, with `_quarantine` added to its name).  Subjects' rows
+    whose JSON text cannot be rewritten go to that name with `_json_text` added.
     """
 
     events_path: str
@@ -98,10 +100,9 @@ def run_job(spark: SparkSession, spec: JobSpec) -> dict:
     with timed("erasure job") as clock:
         events = _read(spark, spec.events_path, spec.input_format, spec.multiline, spec.events_schema,
                        spec.provenance_col)
-        if spec.events_schema is not None and spec.input_format == "json":
-            bad = events.where(~_well_formed(events))
-            if spec.quarantine_path:
-                bad.write.mode("errorifexists").parquet(spec.quarantine_path)
+        quarantine = spec.quarantine_path or f"{spec.output_path.rstrip('/')}_quarantine"
+        if spec.input_format == "json" and (CORRUPT in events.columns or spec.events_schema is not None):
+            events.where(~_well_formed(events)).write.mode("errorifexists").parquet(quarantine)
             events = drop_malformed(events)
         ids = _read(spark, spec.subjects_path, spec.input_format, spec.multiline)
         subjects = subject_ids(ids, spec.subject_key, sample_fraction=spec.sample_fraction, seed=spec.seed)
@@ -113,9 +114,11 @@ def run_job(spark: SparkSession, spec: JobSpec) -> dict:
         observed, obs = _observe(out, counts)
         result = observed.drop(FLAG)
         if JSON_OK in result.columns:
+            out.where(~F.col(JSON_OK)).drop(FLAG, JSON_OK).write.mode("errorifexists").parquet(f"{quarantine}_json_text")
             result = result.where(F.col(JSON_OK)).drop(JSON_OK)
         result.write.mode("errorifexists").format(spec.output_format).save(spec.output_path)
-        preview = preview_examples(out, spec.fields, key_col=spec.row_key[0] if spec.row_key else spec.event_key,
+        typed = [f for f in spec.fields if f.split(".")[0].strip() not in spec.json_columns]
+        preview = preview_examples(out, typed, key_col=spec.row_key[0] if spec.row_key else spec.event_key,
                                    id_col=spec.event_key, n=spec.preview_rows)
     report = dict(obs.get) if obs is not None else {}
     report["seconds"] = clock["seconds"]

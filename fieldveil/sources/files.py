@@ -29,10 +29,12 @@ def read_json_files(spark: SparkSession, path: str, schema: T.StructType | None
 
     With a schema: lines give the declared columns and `corrupt_record`;
     documents give the declared columns and `body` (the raw text of a file
-    that could not be read, one row for it).
+    that could not be read, one row for it).  Without one the schema is
+    inferred, and `corrupt_record` is there if some record could not be read.
     """
     if schema is None:
-        df = spark.read.option("multiLine", multiline).json(path)
+        df = spark.read.options(multiLine=multiline, columnNameOfCorruptRecord=CORRUPT, allowSingleQuotes=False,
+                                allowNonNumericNumbers=False).json(path)
         if provenance:
             df = df.withColumn(provenance, F.col("_metadata.file_path"))
         return df

@@ -162,3 +162,19 @@ def test_request_stream_applies_each_subject_once(spark, sf0001):
     apply_request_stream(spark, f"{root}/landing", stored, f"{root}/ckpt")
     got = read_stored(spark, stored)
     assert normalized(got.collect()) == normalized(erasure.anonymize_events(spark, sf0001).collect())
+
+
+def test_job_without_schema_neither_loses_nor_leaks_records(spark, tmp_path):
+    # Records made up for the test; one line is cut short and one JSON text is invalid.
+    lines = ['{"uuid": "a", "email": "a@example.com", "note": "{\\"tel\\": \\"12\\"}"}', '{"uuid": "a", "email": "cut@exam',
+             '{"uuid": "a", "email": "b@example.com", "note": "{broken"}', '{"uuid": "c", "email": "c@example.com", "note": null}']
+    (tmp_path / "events").mkdir()
+    (tmp_path / "events" / "part.jsonl").write_text("\n".join(lines))
+    (tmp_path / "ids.jsonl").write_text('{"uuid": "a"}')
+    out = f"{tmp_path}/out"
+    result = run_job(spark, JobSpec(f"{tmp_path}/events", f"{tmp_path}/ids.jsonl", out, fields=("email", "note.tel"),
+                                    json_columns=("note",)))
+    kept, cut, broken = (spark.read.parquet(out + end).collect() for end in ("", "_quarantine", "_quarantine_json_text"))
+    assert (len(kept), len(cut), len(broken)) == (2, 1, 1)
+    assert result["preview"].count() == 1  # without a row key, one for each user and field
+    assert "cut@exam" not in str(kept) and "a@example.com" not in str(kept) and "c@example.com" in str(kept)
