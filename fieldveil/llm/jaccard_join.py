@@ -41,8 +41,9 @@ PARITY_BITS = 1024
 #: Sizes in a band differ by up to this factor.
 BAND_RATIO = 1.35
 ODD = np.uint64(0x9E3779B97F4A7C15)
-#: Members of a group that the others are compared with, round by round; the last round leaves no pair out.
-ROUNDS = (1, 16, 2**31 - 1)
+#: Ranks of the members that the others are compared with, round by round; the last round leaves no pair out.
+#: Before, each member is compared with one first member only, which connects most.
+ROUNDS = ((0, 0), (1, 1), (2, 16), (17, 2**31 - 1))
 
 
 def shingles(text: str | None, length: int) -> np.ndarray:
@@ -167,6 +168,15 @@ def _first_pairs(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(_close("a_set", "b_set", percent)).select("a", "b")
 
 
+def _unconnected(pairs: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The pairs (a, b) that no links connect yet."""
+    if labels is None:
+        return pairs
+    for side in ("a", "b"):
+        pairs = pairs.join(labels.select(F.col("id").alias(side), F.col("label").alias(f"{side}_label")), side, "left")
+    return pairs.where(F.coalesce("a_label", "a") != F.coalesce("b_label", "b")).select("a", "b")
+
+
 def _open_groups(groups: DataFrame, labels: DataFrame | None, sets: DataFrame) -> DataFrame:
     """The groups whose members are not all connected, with what their comparison needs."""
     label = F.col("id")
@@ -204,10 +214,13 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_colum
     texts = stored(docs.join(groups.select("id").distinct(), "id").dropDuplicates(["id"]), "sketch-texts")
     sets = classes.select("id", "n_shingles", "parity")
 
-    links, labels, first = None, None, 1
-    for last in ROUNDS:
-        if first == 1:
-            pairs = _first_pairs(groups, sets, percent)
+    firsts = stored(_first_pairs(groups, sets, percent), "sketch-pairs")
+    links, labels = None, None
+    for first, last in ROUNDS:
+        if last == 0:
+            pairs = firsts.groupBy("b").agg(F.min("a").alias("a"))
+        elif last == 1:
+            pairs = _unconnected(firsts, labels)
         else:
             groups_left = stored(_open_groups(groups, labels, sets), "sketch-groups")
             if not groups_left.head(1):
@@ -220,7 +233,6 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_colum
         if found.head(1):
             links = found if links is None else links.unionByName(found)
             labels = stored(component_labels(links), "sketch-labels")
-        first = last + 1
 
     members = classes.select("digest", "id")
     if labels is not None:
