@@ -37,6 +37,7 @@ from pyspark.sql.window import Window
 from fieldveil.llm.components import component_labels
 from fieldveil.llm.frames import documents, packed, stored, unpacked
 
+#: Bits of the parity of small sets; larger sets have at least one for each shingle, always a power of two.
 PARITY_BITS = 1024
 #: Sizes in a band differ by up to this factor.
 BAND_RATIO = 1.35
@@ -100,7 +101,8 @@ def _sketched(length: int, percent: int):
                 sizes.append(len(hashes))
                 digests.append(xxhash.xxh3_128_digest(hashes.tobytes()))
                 words.append(sketch_words(hashes, percent).view(np.int64))
-                bits = np.bincount((hashes & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+                size = max(PARITY_BITS, 1 << (len(hashes) - 1).bit_length())
+                bits = np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
                 parities.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
                 spares.append(_spare(len(hashes), percent))
             yield pa.StructArray.from_arrays(
@@ -153,8 +155,18 @@ def _overlapping(length: int, percent: int):
 
 def _close(a: str, b: str, percent: int) -> Column:
     """Whether the bit parities of two sets allow them to overlap enough."""
-    apart = sum((F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_BITS // 64)),
-                F.lit(0))
+    left, right = F.col(f"{a}.parity"), F.col(f"{b}.parity")
+    longs = F.least(F.size(left), F.size(right))
+
+    def folded(parity: Column) -> Column:
+        # The halves of a parity add up to the parity of half its length.
+        halves = F.slice(parity, 1, longs), F.slice(parity, longs + 1, longs)
+        return F.when(F.size(parity) > longs, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))).otherwise(parity)
+
+    small_sets = F.greatest(F.size(left), F.size(right)) == PARITY_BITS // 64
+    apart = F.when(small_sets, sum((F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(PARITY_BITS // 64)), F.lit(0)))
+    apart = apart.otherwise(F.aggregate(F.zip_with(folded(left), folded(right), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                                        F.lit(0), lambda total, bits: total + bits))
     small, large = (pick(f"{a}.n_shingles", f"{b}.n_shingles") for pick in (F.least, F.greatest))
     return (100 * small >= percent * large) & ((100 + percent) * apart <= (100 - percent) * (small + large))
 
