@@ -37,6 +37,15 @@ class Rule:
     least: int = 1
 
 
+_KEY_NAME = "[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+#: What stands between the lines of a key, also where it is quoted or held by a string of a program.
+_KEY_GAP = r"""(?:[\s>#*|"'+]|\\+[nr])++"""
+#: A private key up to its last line or, where that is missing, to the end of its headers and base64 lines.
+PRIVATE_KEY = (f"-----BEGIN {_KEY_NAME}(?:(?:[^-]++|-(?!----))*+-----END {_KEY_NAME}"
+               rf"|(?:{_KEY_GAP}(?:Proc-Type|DEK-Info|Version|Comment|Charset): [^\n\\]{{0,99}}?"
+               rf"(?={_KEY_GAP}(?:[A-Za-z0-9+/]{{40}}|[A-Z][A-Za-z-]+: )))*+(?:{_KEY_GAP}[A-Za-z0-9+/]{{40,}}+=*+)*+"
+               rf"(?:{_KEY_GAP}[A-Za-z0-9+/]++=*+(?=[\x20\t\r\"']*(?:[\n\\]|\Z)))?+)")
+
 # The first three kinds are the base set; the others are well-known credential formats.
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -44,7 +53,7 @@ RULES = (
     Rule("hex", r"[0-9a-f]+", 0, 24),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
 )
 BASE_KINDS = 3
 MOST_BRANCHES = 512
