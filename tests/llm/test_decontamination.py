@@ -50,6 +50,17 @@ def test_clean_documents_stay(docs, benchmark):
     assert sorted(r.doc_id for r in kept.collect()) == [12, 15, 16, 17, 18, 20, 21]
 
 
+def test_slightly_edited_copies_are_found(spark, benchmark):
+    named = "Und der Hund von Anna sah die Katze am Tor, als Boris mit dem Ball und der Tasche aus dem Haus kam."
+    items = benchmark.union(spark.createDataFrame([(7, named)], "item_id long, text string"))
+    texts = [QUESTION.replace("to Anna", "to Clara"), QUESTION.replace("gives 12", "gives 13"),
+             AGAIN.replace("44", "7"), QUESTION.lower(), QUESTION.upper(), QUESTION.replace(" ", "\n"), named.lower(), MIXED]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_benchmark_passages(docs, items).collect()
+    assert sorted((r.doc_id, r.items) for r in found) == [(i, "1") for i in range(6)] + [(6, "7")]
+    assert {r.doc_id for r in found if not r.changed} >= {3, 4, 5, 6}
+
+
 def test_shuffled_join_gives_the_same(docs, benchmark, monkeypatch):
     expected = sorted(map(str, decontamination.find_benchmark_passages(docs, benchmark).collect()))
     monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
