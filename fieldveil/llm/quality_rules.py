@@ -9,9 +9,9 @@ Mahalanobis distance from it are rejected.
 
 The estimate covers all documents.  It starts from medians and quartiles and is
 refined by concentration steps: the documents are counted and summed in narrow
-shells of distance, and the innermost shells that hold three quarters of the
-group give the next estimate.  A group thus reaches one task only as a few
-hundred sums, whatever its size.
+shells of distance, and the innermost shells that hold half of the group give
+the next estimate, so that junk may make up more than a third of it.  A group
+thus reaches one task only as a few hundred sums, whatever its size.
 
 A null text has no words and fails.  Null languages and sources form groups of
 their own.  Groups with few documents are judged by their language as a whole,
@@ -39,7 +39,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FEATURES = 6
 #: Least spread of each feature: differences below it are never unusual.
 LEAST_SPREAD = np.array([0.12, 0.06, 0.15, 0.12, 0.08, 0.08])
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
 STEPS = 4
 LEAST_GROUP = 100
 #: A vector of normal data lies beyond the cut-off with this probability.

@@ -74,5 +74,16 @@ def test_estimate_resists_outliers(spark):
     assert np.abs(scatter - np.eye(quality.FEATURES)).max() < 0.35
 
 
+@pytest.mark.parametrize("away", [[30.0] * 6, [0, 3.0, 0, 0, 0, 3.0]])
+def test_a_third_of_outliers_is_rejected(spark, away):
+    made = np.random.default_rng(1)
+    points = np.vstack([made.normal(0, 0.2, (1000, quality.FEATURES)), made.normal(away, 0.2, (500, quality.FEATURES))])
+    frame = spark.createDataFrame([("g", [float(v) for v in p]) for p in points], "stratum string, x array<double>")
+    fit = quality.fit_groups(frame).collect()[0]
+    off = points - fit.centre
+    far = np.einsum("ij,jk,ik->i", off, np.reshape(fit.precision, (quality.FEATURES, -1)), off) > quality.CUTOFF
+    assert far[1000:].all() and far[:1000].mean() < 0.01
+
+
 def test_empty_table(spark):
     assert quality.judge_documents(spark.createDataFrame([], SCHEMA)).count() == 0
