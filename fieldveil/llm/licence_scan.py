@@ -5,7 +5,8 @@ punctuation, white space and lines with a copyright claim do not count, and
 equivalent spellings are made one.  Its digest is then joined to the digests of
 known licences.  The whole text of a document is looked up, and each of its lines
 as a text of its own, since documents often end with a line that names their
-licence.
+licence.  The header of a source file is looked up as a paragraph, however its
+lines are broken.
 
 Null and empty texts, and rows whose canonical form is empty, match nothing.
 Repeated rows are reported each, rows without an id too, and an empty table gives
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldveil.llm.frames import documents
-from fieldveil.llm.licence_texts import NAMES, OPENINGS, TEXTS
+from fieldveil.llm.licence_texts import HEADER_STARTS, HEADERS, NAMES, OPENINGS, TEXTS, long_texts
 
 #: Spellings that mean the same in a licence, in lower case without punctuation.
 SPELLINGS = (
@@ -33,7 +34,12 @@ SPELLINGS = (
 #: A text that any of them changes holds one of these.
 SPELLED = ("licence", "sub license", "non infring", "copyright", "organisation", "and or", "version ", " v", "under the",
            "terms of ", "work is ", "software is ", "project is ", "text is ", "document is ", "code is ", "file is ")
-CLAIMS = r"(?m)^\W*(copyright\b(?=\W*(\(c\)|©|\d|by\b))|\(c\)|©|all rights reserved).*$"
+#: A copyright claim at the start of a line, up to a notice that follows on it.
+CLAIMS = (r"(?m)^\W*(copyright\b(?=\W*(\(c\)|©|\d|by\b))|\(c\)|©|all rights reserved).*?"
+          r"(?=\b(?:(?:this|the) \w+ is )?(?:licen[sc]ed|released|distributed|available) under\b|\bspdx-license-identifier\b"
+          r"|(?<=[.,;:|–-] )(?:the )?(?:apache|mit|isc|bsd|[23]-clause|mozilla|gnu)\b.*\blicen[sc]e|$)")
+#: No header has more words, so none has more lines.
+HEADER_LINES = 60
 
 
 def _plain(text: Column) -> Column:
@@ -60,7 +66,22 @@ def known_licences(spark: SparkSession) -> DataFrame:
     """(license, text) of the licences and notices that come with the library."""
     notices = [(licence, opening + name) for licence, names in NAMES.items() for name in names for opening in OPENINGS
                if opening or " " in name]
-    return spark.createDataFrame([*TEXTS.items(), *notices], "license string, text string")
+    return spark.createDataFrame([*TEXTS.items(), *long_texts(), *HEADERS, *notices], "license string, text string")
+
+
+def _headers(plain: Column, lines: Column) -> Column:
+    """(line, text) of each paragraph of several lines that begins like a file header."""
+    def header(line: Column, at: Column) -> Column:
+        rest = F.array_join(F.transform(F.slice(lines, at + 1, HEADER_LINES), lambda line: F.trim(line)), "\n")
+        text = F.split(rest, "\n\n")[0]
+        begins = reduce(lambda found, start: found | F.trim(line).startswith(start), HEADER_STARTS, F.lit(False))
+        # A first line that is a notice by itself is found as a line.
+        several = text.contains("\n") & (F.trim(line) != HEADER_STARTS[0])
+        return F.when(begins, F.when(several, F.struct((at + 1).alias("line"), _whole(text).alias("text"))))
+
+    some = plain.contains("free software") | plain.contains("source code form") | plain.contains(HEADER_STARTS[0])
+    none = F.array().cast("array<struct<line:int,text:string>>")
+    return F.when(some, F.filter(F.transform(lines, header), lambda found: found.isNotNull())).otherwise(none)
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -74,7 +95,9 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     lines = F.split("plain", "\n")
     texts = F.when(F.size(lines) == 1, F.array(F.trim("plain"))).otherwise(
         F.concat(F.array(_whole(F.col("plain"))), F.transform(lines, lambda line: F.trim(line))))
-    return (_digests(docs.select("doc_id", F.posexplode(texts).alias("line", "text")).where("text != ''"))
+    texts = F.transform(texts, lambda text, at: F.struct(at.alias("line"), text.alias("text")))
+    texts = F.explode(F.concat(texts, _headers(F.col("plain"), lines))).alias("found")
+    return (_digests(docs.select("doc_id", texts).select("doc_id", "found.line", "found.text").where("text != ''"))
             .join(digests, "digest").select("doc_id", "license", "line"))
 
 

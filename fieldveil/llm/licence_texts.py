@@ -1,4 +1,10 @@
-"""Texts of common licences, and the one-line notices that name them."""
+"""Texts of common licences, the headers that files carry, and the one-line notices that name licences.
+
+Long texts lie in the folder `licences` beside this module.
+"""
+
+import re
+from importlib import resources
 
 _PERMISSION = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -54,6 +60,42 @@ TEXTS = {
     "BSD-3-Clause": _BSD_TERMS + _BSD_NAMES + _BSD_REST,
 }
 
+LONG_TEXTS = ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0")
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """(license, text) of the long licences: whole, with a filled-in notice, and without the advice on how to apply them."""
+    found = []
+    for name in LONG_TEXTS:
+        text = (resources.files("fieldveil.llm") / "licences" / f"{name}.txt").read_text("utf-8")
+        terms = re.split(r"(?<=END OF TERMS AND CONDITIONS)\s", text)[0]
+        filled = text.replace("Copyright [yyyy] [name of copyright owner]", "")
+        found += [(name, version) for version in dict.fromkeys((text, filled, terms))]
+    return found
+
+
+_GNU = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation{}"
+_GNU_NAMES = {"GPL-2.0": ("General Public License", 2), "GPL-3.0": ("General Public License", 3),
+              "LGPL-3.0": ("Lesser General Public License", 3), "AGPL-3.0": ("Affero General Public License", 3)}
+_APACHE = 'Licensed under the Apache License, Version 2.0 (the "License")'
+_MPL = ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at {}://mozilla.org/MPL/2.0/.")
+#: (license, text) of the first paragraphs of file headers.
+HEADERS = [
+    ("Apache-2.0", _APACHE),
+    ("Apache-2.0", _APACHE + "; you may not use this file except in compliance with the License."),
+    ("Apache-2.0", _APACHE + "; you may not use this file except in compliance with the License. You may obtain a copy of the "
+                             "License at"),
+    *(("MPL-2.0", _MPL.format(scheme)) for scheme in ("http", "https")),
+    *((licence, _GNU.format(kind, name, version)) for licence, (name, n) in _GNU_NAMES.items()
+      for kind in ("program", "library", "software", "file")
+      for version in (f", either version {n} of the License, or (at your option) any later version.", f", version {n}.",
+                      f", version {n} of the License.")),
+]
+#: How such paragraphs begin, in lower case without punctuation.
+HEADER_STARTS = ("licensed under the apache license version 2 0 the license", "this source code form is subject",
+                 *(f"this {kind} is free software" for kind in ("program", "library", "software", "file")))
+
 #: Names under which notices refer to a licence; "version" may be written before a number or not.
 NAMES = {
     "Apache-2.0": ("Apache License 2.0", "Apache 2.0 License", "Apache 2.0"),
@@ -67,7 +109,9 @@ NAMES = {
     "LGPL-3.0": ("GNU Lesser General Public License 3", "LGPL 3", "LGPL v3", "LGPLv3"),
     "AGPL-3.0": ("GNU Affero General Public License 3", "AGPL 3", "AGPL v3", "AGPLv3"),
     "CC0-1.0": ("CC0 1.0", "CC0"),
-    **{f"CC-{kind}-4.0": (f"CC {kind} 4.0", f"Creative Commons {kind} 4.0")
-       for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")},
+    **{f"CC-{kind}-4.0": (f"CC {kind} 4.0", f"Creative Commons {kind} 4.0", f"Creative Commons {name} 4.0 International License")
+       for kind, name in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                          "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                          "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()},
 }
-OPENINGS = ("", "Licensed under ", "Released under ", "Distributed under ", "Available under ", "SPDX-License-Identifier ")
+OPENINGS = ("", "Licensed under ", "Licensed under a ", "Released under ", "Distributed under ", "Available under ", "SPDX-License-Identifier ")

@@ -1,7 +1,7 @@
 """Licences in changed spelling are recognised, other texts are not."""
 
 from fieldveil.llm import licence_scan
-from fieldveil.llm.licence_texts import TEXTS
+from fieldveil.llm.licence_texts import TEXTS, long_texts
 
 SCHEMA = "doc_id long, text string, license string, digest int"
 
@@ -24,6 +24,22 @@ def test_licences_and_notices(spark):
         (15, "ISC", 0)]
 
 
+def test_long_texts_headers_and_claims(spark):
+    gnu = ("# This program is free software: you can redistribute it\n# and/or modify it under the terms of the GNU {} Public\n"
+           "# License as published by the Free Software Foundation,\n# either version 3 of the License, or (at your option)\n"
+           "# any later version.\n#\n# More.")
+    apache = '// Licensed under the Apache License, Version 2.0 (the "License");\n// you may not use this file'
+    rows = [(licence, text.upper()) for licence, text in long_texts()]
+    rows += [("GPL-3.0", gnu.format("General")), ("AGPL-3.0", gnu.format("Affero General")), ("Apache-2.0", apache),
+             ("MIT", "Copyright (c) 2020 Example Person. Licensed under the MIT License."),
+             ("MIT", "(c) Example Inc., MIT License\nmore"), ("MIT", "Copyright 1999, MIT\n" + TEXTS["MIT"]),
+             ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = licence_scan.find_licences(docs, licence_scan.known_licences(spark)).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, licence) for i, (licence, _) in enumerate(rows)}
+    assert len({tuple(r) for r in found}) == len(found)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert licence_scan.find_licences(docs, licence_scan.known_licences(spark)).count() == 0
