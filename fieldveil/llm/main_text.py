@@ -6,7 +6,10 @@ largest sum of densities holds the article.  Where the page marks an article or
 main part around it, that is taken as a whole.  Otherwise parts beside it count
 too, if they are as dense as the least dense element on the way up to the body.
 Menus, page headers, footers, sidebars, notices, adverts, forms, scripts and
-reader comments are left out before, by their tags, classes, ids and roles.
+reader comments are left out before, by their tags, classes, ids and roles.  A
+form, menu or other such part that holds the article or most of the page's text
+is a wrapper and stays.  Reader comments may be longer than the article, so they
+stay only where hardly any other text is left.
 
 White space becomes single spaces, and blocks are joined by a space.  A null or
 empty page gives an empty text.  Broken markup is read as browsers do: unclosed
@@ -19,6 +22,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -29,19 +33,37 @@ from pyspark.sql import types as T
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i img kbd mark q s samp small span strong sub sup time tt u "
                    "var wbr".split())
-LEFT_OUT = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object option select script style "
-                     "svg template textarea title".split())
-#: Words in a class, id or role that mark such parts.
+LEFT_OUT = frozenset("button canvas head iframe noscript object option select script style svg template textarea "
+                     "title".split())
+#: Parts that are left out unless they turn out to hold the article.
+BESIDE = frozenset("aside dialog footer form menu nav".split())
+#: Classes, ids and roles that mark such parts, alone or joined with each other and with the words of `PLACES`.
 LEFT_OUT_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary "
                            "contentinfo cookie cookies consent footer masthead menu nav navbar navigation newsletter notice "
                            "notices popup promo promoted related replies share sharing sidebar social sponsor sponsored "
                            "subscribe toolbar widget".split())
+PLACES = frozenset("area bar bottom buttons global items left links list main primary right secondary section site "
+                   "top".split())
+COMMENTS = frozenset(("comment", "comments", "replies"))
+#: A part that holds more than this share of the text outside of links is a wrapper; the second is for comments.
+MOST, NEARLY_ALL = 0.5, 0.9
 WHOLE = ("article", "main")
 #: Open elements that a new one ends, and the elements that keep them open.
 ENDS = {"li": (("li",), ("ul", "ol")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
         "tr": (("tr", "td", "th"), ("table",)), "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table"))}
 
 
+@lru_cache(4096)
+def _marks(names: str) -> frozenset[str]:
+    """The words of `LEFT_OUT_NAMES` in those names, separated by white space, that mark a part to leave out."""
+    found = set()
+    for name in names.lower().split():
+        words = set(re.findall(r"[^\W_]+", name))
+        if words <= LEFT_OUT_NAMES | PLACES:
+            found |= words & LEFT_OUT_NAMES
+    return frozenset(found)
+
+
 class _Element:
     __slots__ = ("tag", "up", "start", "end", "chars", "tags", "link_chars", "link_tags", "children", "density")
 
@@ -61,6 +83,7 @@ class _Page(HTMLParser):
         self.root = self.at = _Element("body", None, 0)
         self.elements = [self.root]
         self.left_out: list[str] = []  # open elements inside a part that is left out
+        self.beside: list[tuple[_Element, bool]] = []  # parts that may be left out, and whether they are comments
 
     def _close(self, element: _Element) -> None:
         """Close `element` and all that is open inside it."""
@@ -100,9 +123,9 @@ class _Page(HTMLParser):
         if tag in VOID:
             self.at.tags += 1
             return
-        names = re.findall(r"[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
-        inside = self._open(WHOLE) is not None
-        if tag in LEFT_OUT or tag == "header" and not inside or tag not in WHOLE and LEFT_OUT_NAMES.intersection(names):
+        names = [v for k, v in attrs if v and k in ("class", "id", "role")] if attrs else ()
+        marks = _marks(" ".join(names)) if names and tag not in WHOLE else ()
+        if tag in LEFT_OUT:
             self.left_out.append(tag)
             return
         self.at.tags += 1
@@ -110,6 +133,8 @@ class _Page(HTMLParser):
         element = _Element(tag, self.at, len(self.texts))
         self.at.children.append(element)
         self.elements.append(element)
+        if marks or tag in BESIDE or tag == "header" and self._open(WHOLE) is None:
+            self.beside.append((element, not COMMENTS.isdisjoint(marks)))
         self.at = element
 
     def handle_endtag(self, tag: str) -> None:
@@ -136,6 +161,38 @@ class _Page(HTMLParser):
             self.at.link_chars += chars
 
 
+def _inside(element: _Element) -> Iterator[_Element]:
+    """`element` and all elements in it."""
+    held = [element]
+    while held:
+        element = held.pop()
+        held += element.children
+        yield element
+
+
+def _leave_out_parts(page: _Page) -> None:
+    """Take the parts beside the article out of the page, innermost first."""
+    for element, comments in reversed(page.beside):
+        plain, total = element.chars - element.link_chars, page.root.chars - page.root.link_chars
+        if plain > (NEARLY_ALL if comments else MOST) * total:
+            continue
+        # An article inside another one is a comment or a teaser.
+        up = element.up
+        while up is not None and up.tag != "article":
+            up = up.up
+        if not comments and up is None and any(e.tag in WHOLE for e in _inside(element)):
+            continue
+        element.up.children.remove(element)
+        page.texts[element.start:element.end] = [""] * (element.end - element.start)
+        up = element.up
+        while up is not None:
+            up.chars, up.link_chars = up.chars - element.chars, up.link_chars - element.link_chars
+            up.tags, up.link_tags = up.tags - element.tags - 1, up.link_tags - element.link_tags - (element.tag == "a")
+            up = up.up
+    if page.beside:
+        page.elements = list(_inside(page.root))
+
+
 def _density(element: _Element, body: _Element) -> float:
     """Composite text density."""
     if not element.chars:
@@ -152,6 +209,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page._close(page.root)
+    _leave_out_parts(page)
     for element in page.elements:
         element.density = _density(element, page.root)
     best = max(page.elements, key=lambda e: sum(child.density for child in e.children))

@@ -19,6 +19,11 @@ CASES = {
     "article header": (f"<article><header><h1>Top</h1></header><p>{LONG}</p></article>", f"Top {LONG}"),
     "inline tags join": (f"<article><p>un<b>brok</b>en {LONG}</article>", f"unbroken {LONG}"),
     "cut short": (f"<article><p>{LONG}</p><p>A &amp", f"{LONG}A &"),
+    "sidebar layout": (
+        f"<div class='content has-sidebar'><article><p>{LONG}</p></article></div><div class='sidebar'><p>Other</p></div>", LONG),
+    "page without comments": (f"<div id='page' class='no-comments'><div><p>{LONG}</p></div></div>", LONG),
+    "form around the page": (f"<form><div class='site-footer'>Me</div><div><p>{LONG}</p><p>{LONG}</p></div></form>", LONG * 2),
+    "long comments": (f"<div><p>{LONG}</p><p>{LONG}</p></div><div class='comment-list'><article>{LONG * 5}</article></div>", LONG * 2),
     "plain text": ("Just  words", "Just words"), "empty": ("", ""), "null": (None, ""), "only a menu": (f"<nav>{MENU}</nav>", ""),
 }
 
