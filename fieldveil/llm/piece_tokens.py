@@ -38,9 +38,9 @@ SPACE = "▁"
 NO_MERGE = np.iinfo(np.int64).max
 #: Segments with more symbols are merged one by one, with a heap.
 SIDE_BY_SIDE = 48
-#: Segments that a worker remembers between batches.
+#: Segments that a worker remembers between batches, and characters that it then cuts into segments at once.
+#: Both shrink together where a caller asks for less memory.
 REMEMBERED = 500_000
-#: Characters that are cut into segments at once.
 AT_ONCE = 4_000_000
 
 log = logging.getLogger("fieldveil")
@@ -172,22 +172,25 @@ class MergeVocabulary:
         for segment, merged, ids in zip(segments, ours, theirs):
             if segment[0] != SPACE:
                 ids = ids[skipped:]
-            packed = pack(f"{len(ids)}i", *ids)
+            self.known[segment] = merged
             # A lone space stands before an empty text, which the library leaves empty.
-            self.known[segment] = packed if segment != SPACE else merged
-            if packed != merged and segment != SPACE:
+            if segment != SPACE and (packed := pack(f"{len(ids)}i", *ids)) != merged:
+                self.known[segment] = packed
                 log.warning("the library encodes %r otherwise", segment[:80])
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(texts) > 1 and sum(map(len, texts)) > AT_ONCE:
+    def encode(self, texts: list[str], remembered: int = REMEMBERED) -> list[np.ndarray]:
+        """The ids of each text; about `remembered` segments are kept for the next texts."""
+        if len(texts) > 1 and sum(map(len, texts)) > AT_ONCE * remembered // REMEMBERED:
             half = len(texts) // 2
-            return self.encode(texts[:half]) + self.encode(texts[half:])
+            return self.encode(texts[:half], remembered) + self.encode(texts[half:], remembered)
         cut = [self.segments.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         met = set().union(*cut)
-        if len(self.known) > REMEMBERED:
+        new = met.difference(self.known)
+        if len(self.known) + len(new) > remembered:
             self.known.clear()
-        if new := list(met.difference(self.known)):
-            self._learn(new)
+            new = met
+        if new:
+            self._learn(list(new))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, segments)), np.int32) for segments in cut]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -202,23 +205,23 @@ def vocabulary(model_file: str) -> MergeVocabulary:
     return MergeVocabulary(model_file)
 
 
-def encode_documents(docs: DataFrame, model_file: str, id_column: str = "doc_id",
-                     text_column: str = "text") -> DataFrame:
-    """(id, ids, decoded): the token ids of every text, and the text that they decode to.
+def encode_documents(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text", *,
+                     decode: bool = True, remembered: int = REMEMBERED) -> DataFrame:
+    """(id, ids, decoded): the token ids of every text, and the text that they decode to, null without `decode`.
 
-    `model_file` is a path that every executor can open.
+    `model_file` is a path that every executor can open.  Fewer `remembered` segments take less memory and more time:
+    500,000 take some 190 MB in each Python worker, 50,000 some 80 MB.
     """
 
     @F.arrow_udf("ids array<int>, decoded string")
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = vocabulary(model_file)
         for batch in batches:
-            ids = words.encode([text or "" for text in batch.to_pylist()])
+            ids = words.encode([text or "" for text in batch.to_pylist()], remembered)
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             flat = np.concatenate([*ids, np.empty(0, np.int32)])
-            yield pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(ends, flat), pa.array([words.decode(i) for i in ids], pa.string())],
-                ["ids", "decoded"])
+            texts = pa.array([words.decode(i) for i in ids] if decode else [None] * len(ids), pa.string())
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, flat), texts], ["ids", "decoded"])
 
     return (docs.select(id_column, coded(F.col(text_column)).alias("coded"))
             .select(id_column, "coded.ids", "coded.decoded"))
