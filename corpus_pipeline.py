@@ -4,6 +4,11 @@ Junk is rejected, one document of each group of near copies stays, documents
 that contain benchmark passages go, secrets are blotted out, and the texts that
 are left are tokenized.  Each stage is written to the shared folder and read
 back, so a lost executor repeats one stage at most.
+
+Documents with a null or empty text have no words and are rejected as junk.  Texts of
+any length are read whole.  Of repeated rows one stays, like of other copies.  An
+empty table gives an empty result.  Columns beyond those of documents pass through all stages
+but the last, whatever their names.
 """
 
 from __future__ import annotations
@@ -36,7 +41,7 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, ids): the token ids of every document that is left."""
-    return encode_documents(docs, default_model()).select("doc_id", "ids")
+    return encode_documents(docs, default_model(), decode=False, remembered=40_000).select("doc_id", "ids")
 
 
 STAGES = [
