@@ -40,7 +40,7 @@ TRIGGER = 16
 AT_ONCE = 2_000_000
 #: Bits of the bitmap of frequent pairs, as a power of two.
 BITMAP_POWER = 28
-#: Copies of each count that phrases are joined with, since some words occur in very many phrases.
+#: Parts of a language that are ranked apart first, so that only the first rows of each are ranked together.
 SPREAD = 16
 
 _BREAK = re.compile(r"[.,;:!?\n-\r]")
@@ -219,11 +219,8 @@ def phrase_counts(dictionary: DataFrame, min_count: int) -> DataFrame:
 
 
 def _with_count(phrases: DataFrame, counts: DataFrame, part: str, name: str) -> DataFrame:
-    """Add as `name` how often the text in column `part` occurs; hot parts are spread over several join keys."""
-    copies = counts.select("lang", F.col("phrase").alias(part), F.col("n").alias(name),
-                           F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("copy"))
-    keyed = phrases.withColumn("copy", F.pmod(F.xxhash64("phrase"), F.lit(SPREAD)).cast("int"))
-    return keyed.join(copies, ["lang", part, "copy"]).drop("copy", part)
+    """Add as `name` how often the text in column `part` occurs."""
+    return phrases.join(counts.select("lang", F.col("phrase").alias(part), F.col("n").alias(name)), ["lang", part]).drop(part)
 
 
 def collocations(docs: DataFrame, *, min_count: int = 10, inside_percent: int = 50, first: int | None = 2000,
@@ -254,7 +251,11 @@ def collocations(docs: DataFrame, *, min_count: int = 10, inside_percent: int =
     scored = (scored.join(inner, ["lang", "phrase"], "left")
               .where(F.coalesce(100 * F.col("longer") < inside_percent * F.col("a"), F.lit(True))))
     totals = F.broadcast(counts.where("phrase = ''").select("lang", "n"))
-    ranked = scored.select("*", F.expr("row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase)").alias("rank"))
+    order = "ORDER BY score DESC, a DESC, phrase"
+    if first:
+        spread = f"row_number() OVER (PARTITION BY lang, pmod(xxhash64(phrase), {SPREAD}) {order})"
+        scored = scored.withColumn("rank", F.expr(spread)).where(F.col("rank") <= first).drop("rank")
+    ranked = scored.select("*", F.expr(f"row_number() OVER (PARTITION BY lang {order})").alias("rank"))
     ranked = ranked.where(F.col("rank") <= first) if first else ranked
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
