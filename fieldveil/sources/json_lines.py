@@ -13,7 +13,9 @@ silently turns a number into text for a string field, so text-declared keys
 are read as VARIANT leaves in the same single `from_json` pass: the variant
 keeps the JSON type the key really held, which is checked, and the text is
 then taken out of it.  Timestamps are declared as text and cast afterwards,
-so a number or an unparsable date is also caught.
+so a number, an unparsable date or a time without a date is also caught.  An
+integer beyond 64 bits would pass as a fraction; lines with that many digits in a
+row are therefore read once more, with fractions as text.
 
 Malformed rows keep every declared column null and carry their raw text in the
 corrupt-record column, so they can be quarantined and never leak into output.
@@ -29,7 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "corrupt_record"
+DATE_FIRST = r"^\d{4}-\d{2}-\d{2}"
 _TEMPORAL = (T.TimestampType, T.TimestampNTZType, T.DateType)
+_FRACTION = (T.DoubleType, T.FloatType, T.DecimalType)
 
 
 def _text_schema(dtype: T.DataType) -> T.DataType:
@@ -100,7 +104,8 @@ def _typed(col: Column, dtype: T.DataType, variant_leaves: bool) -> tuple[Column
         else:
             text, bad = col, F.lit(False)
         if isinstance(dtype, _TEMPORAL):
-            value = text.try_cast(dtype)
+            # A time alone would be taken for one of today.
+            value = F.when(text.rlike(DATE_FIRST), text.try_cast(dtype))
             return value, bad | (text.isNotNull() & value.isNull())
         return text, bad
     if not (_has_text(dtype) if variant_leaves else _needs_retype(dtype)):
@@ -149,11 +154,49 @@ def parse_whole(text: Column, schema: T.DataType, *more: T.StructField, **option
 
     Spark's reader stops after the first value and takes single quotes and NaN.
     The text is therefore read as the value of a key that another key follows.
+    Text that closes this wrapper itself, and goes on, gives more keys than two.
     """
     wrapped = F.concat(F.lit('{"r":'), text, F.lit(',"_end":1}'))
     fields = [T.StructField("r", schema), T.StructField("_end", T.IntegerType()), *more]
-    return F.from_json(wrapped, T.StructType(fields), {
+    parsed = F.from_json(wrapped, T.StructType(fields), {
         "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **options})
+    return F.when(F.size(F.json_object_keys(wrapped)) == 2, parsed)
+
+
+def _fractions_as_text(dtype: T.DataType) -> T.DataType | None:
+    """The part of a type that holds fractions, these read as text; None without any."""
+    if isinstance(dtype, _FRACTION):
+        return T.StringType()
+    if isinstance(dtype, T.StructType):
+        fields = [T.StructField(f.name, t) for f in dtype.fields if (t := _fractions_as_text(f.dataType))]
+        return T.StructType(fields) if fields else None
+    if isinstance(dtype, T.ArrayType):
+        inner = _fractions_as_text(dtype.elementType)
+        return inner and T.ArrayType(inner)
+    if isinstance(dtype, T.MapType):
+        inner = _fractions_as_text(dtype.valueType)
+        return inner and T.MapType(dtype.keyType, inner)
+    return None
+
+
+def _any_too_long(col: Column, dtype: T.DataType) -> Column:
+    """True where some number, given as text, is an integer beyond 64 bits."""
+    if isinstance(dtype, T.StructType):
+        return _any([F.coalesce(_any_too_long(col.getField(f.name), f.dataType), F.lit(False)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return F.exists(col, lambda x: F.coalesce(_any_too_long(x, dtype.elementType), F.lit(False)))
+    if isinstance(dtype, T.MapType):
+        return F.exists(F.map_values(col), lambda x: F.coalesce(_any_too_long(x, dtype.valueType), F.lit(False)))
+    return col.rlike(r"^-?\d+$") & col.try_cast("bigint").isNull()
+
+
+def holds_long_integer(text: Column, schema: T.StructType) -> Column:
+    """True where JSON text holds an integer beyond 64 bits at a key declared as a fraction."""
+    fractions = _fractions_as_text(schema)
+    if fractions is None:
+        return F.lit(False)
+    found = _any_too_long(F.from_json(text, fractions), fractions)
+    return F.when(text.rlike(r"\d{19}"), F.coalesce(found, F.lit(False))).otherwise(False)
 
 
 def parse_json_text(df: DataFrame, text_col: str, schema: T.StructType, *, keep: Sequence[str] = (),
@@ -178,6 +221,7 @@ def parse_json_text(df: DataFrame, text_col: str, schema: T.StructType, *, keep:
     typed = [_typed(p.getField(f.name), f.dataType, strict) for f in schema.fields]
     whole = F.col("_p._end").isNotNull() & F.col("_p").getField(corrupt_col).isNull()
     malformed = p.isNull() | ~F.coalesce(whole, F.lit(False)) | _any([b for _, b in typed])
+    malformed = malformed | holds_long_integer(F.col("_text"), schema)
     staged = staged.withColumn("_bad", malformed)
 
     out = [F.col(c) for c in keep]

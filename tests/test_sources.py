@@ -36,6 +36,11 @@ LINES = [
     (13, '{"event_id": 13, "uuid": "12", "learn_languages": ["5", null], "attributes": {"k": "true"}}'),
     (14, '{"event_id": 14, "event_ts": "not a time"}'),
     (15, 'null'),
+    (16, '{"event_id": 16, "meta": {"latitude": 99999999999999999999}}'),
+    (17, '{"event_id": 17, "event_ts": "12:30"}'),
+    (18, '{"event_id": 18, "uuid": "99999999999999999999", "meta": {"latitude": 1.99999999999999999999}}'),
+    (19, '{"event_id": 19},"r":{"uuid":"other"}'),
+    (20, '{"event_id": 20},"x":1'),
 ]
 
 
@@ -44,7 +49,7 @@ def test_strict_lines(spark):
     rows = {r["line_no"]: r for r in parse_json_text(df, "line", SCHEMA, keep=("line_no",)).collect()}
     assert 8 not in rows
     good = {k for k, r in rows.items() if r[CORRUPT] is None}
-    assert good == {1, 2, 13}
+    assert good == {1, 2, 13, 18}
     assert rows[1]["event_ts"] == datetime.datetime(2026, 1, 1, 2, 45, 44, 853708)
     assert rows[2]["uuid"] == "é"
     assert rows[13]["uuid"] == "12" and rows[13]["learn_languages"] == ["5", None]
@@ -121,7 +126,7 @@ def test_declared_schema_matches_the_typed_table():
 @pytest.mark.parametrize("line, good", [
     ('{"a": 1.5}', True), (' {"a": 1.5, "a": 2}\t', True), ('{"a": 1} {"a": 2}', False), ('{"a": 1} x', False), ('{"a": 1}}', False),
     ("{'a': 1}", False), ('{"a": NaN}', False), ('{"a": "NaN"}', False), ('{"a": 1', False), ("[1]", False), ("5", False),
-    ('{"a": 1},{"a": 2}', False)])
+    ('{"a": 1},{"a": 2}', False), ('{"a": 1},"r":{"a": 2}', False), ('{"a": 1},"x":1', False)])
 def test_only_one_whole_object_is_well_formed(spark, line, good):
     schema = T.StructType([T.StructField("a", T.DoubleType())])
     row = parse_json_text(spark.createDataFrame([(line,)], "line string"), "line", schema).first()
