@@ -13,7 +13,8 @@ import logging
 import tempfile
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,27 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def replace_files(spark: SparkSession, moves: Mapping[str, str], at_once: int = 16) -> None:
+    """Rename each file to its target, over the file that is there (one step on HDFS, not on object stores)."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    if not moves:
+        return
+    fs, _, _ = _fs(spark, next(iter(moves)))
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    for folder in {target.rsplit("/", 1)[0] for target in moves.values()}:
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
+
+    def move(pair: tuple[str, str]) -> None:
+        source, target = map(jvm.org.apache.hadoop.fs.Path, pair)
+        if fs.exists(target) or not fs.rename(source, target):
+            context.rename(source, target, overwrite)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(move, moves.items()))
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p, _ = _fs(spark, path)
     fs.mkdirs(p)
