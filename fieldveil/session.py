@@ -13,7 +13,7 @@ import logging
 import tempfile
 import time
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -84,6 +84,17 @@ def replace_files(spark: SparkSession, moves: Mapping[str, str], at_once: int =
         list(pool.map(move, moves.items()))
 
 
+def copy_over(spark: SparkSession, folder: str, targets: Sequence[str]) -> None:
+    """Put the content of the one data file in `folder` into each of `targets`."""
+    if not targets:
+        return
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    source = next(path for path in list_files(spark, folder) if path.rsplit("/", 1)[1].startswith("part-"))
+    fs, path, _ = _fs(spark, source)
+    for target in targets:
+        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, path, fs, jvm.org.apache.hadoop.fs.Path(target), False, True, conf)
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p, _ = _fs(spark, path)
     fs.mkdirs(p)
