@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldveil.functions.draws import row_key_column
-from fieldveil.operators.pii import rows_containing
+from fieldveil.operators.mentions import mentions
 from fieldveil.operators.rewrite import FLAG, anonymize_fields
 from fieldveil.operators.rules import strip_spaces, validate_field_rules
 from fieldveil.operators.subjects import flag_subjects, subject_events, subject_ids
@@ -93,9 +93,10 @@ def residual_pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     by_email = (subject_events(emails, subject_ids(watched, "watched"), event_key="watched")
                 .select("event_id", F.lit("email").alias("location")))
     values = F.array_join(F.transform(F.map_values(F.col("attributes")), lambda v: F.lower(v)), "\u0000")
-    in_text = rows_containing(after, {"attributes": values, "context": F.lower(F.col("context"))}, watched,
-                              "event_id")
-    return by_email.unionByName(in_text).distinct()
+    places = F.array(F.struct(F.lit("attributes").alias("location"), values.alias("text")),
+                     F.struct(F.lit("context").alias("location"), F.lower(F.col("context")).alias("text")))
+    texts = after.select("event_id", F.explode(places).alias("place")).select("event_id", "place.*")
+    return by_email.unionByName(mentions(texts, watched).drop("mark")).distinct()
 
 
 def affected_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
