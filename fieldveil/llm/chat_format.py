@@ -34,7 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldveil.llm.arrow_text import ranges, text_array, text_bytes
+from fieldveil.functions.arrow_text import ranges, text_array, text_bytes
 from fieldveil.llm.frames import stored
 
 END = b"</turn>\n"

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldveil.llm.arrow_text import ranges, text_array, text_bytes
+from fieldveil.functions.arrow_text import ranges, text_array, text_bytes
 from fieldveil.llm.frames import documents, stored
 
 #: Longest phrase.  Chunks overlap by one word less.
