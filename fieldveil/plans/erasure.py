@@ -9,15 +9,15 @@ same values and copies of one event are anonymized alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldveil.functions.draws import row_key_column
 from fieldveil.functions.values import RewriteContext, anonymize_value
 from fieldveil.operators.preview import preview_examples, project_paths
 from fieldveil.operators.rewrite import FLAG, JSON_OK
-from fieldveil.operators.rules import enabled_rule_paths
-from fieldveil.operators.subjects import flag_subjects
+from fieldveil.operators.rules import enabled_rule_paths, strip_spaces
+from fieldveil.operators.subjects import flag_subjects, subject_events, subject_ids
 from fieldveil.plans.job import anonymize
 from fieldveil.plans.tables import (EVENT_ROW_KEY, all_subjects, closed_account_subjects, requested_subjects, table,
                                     user_events)
@@ -180,6 +180,35 @@ def hash_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _every_row(spark, data_dir, "attributes")
 
 
+def _normalized(column: str) -> Column:
+    """An id or email without spaces around it and lower-cased; null if nothing is left."""
+    return F.nullif(F.lower(strip_spaces(F.col(column))), F.lit(""))
+
+
+def resolved_requests(events: DataFrame, requests: DataFrame) -> tuple[Column, DataFrame]:
+    """What decides whose an event is, and the set of such keys that erasure requests name.
+
+    An event with a user id is known by it, an anonymous one by its email, so one join on one key matches both and
+    repeats no row.  Requests that give only an email also name the users seen with it.
+    """
+    by_email = subject_ids(requests.where("uuid IS NULL").select(_normalized("email").alias("email")), "email")
+    seen = events.select(_normalized("uuid").alias("uuid"), _normalized("email").alias("email"))
+    users = subject_events(seen, by_email, event_key="email").select("uuid").unionByName(
+        requests.select(_normalized("uuid").alias("uuid")))
+    keys = users.select(F.concat(F.lit("id "), "uuid").alias("key")).unionByName(
+        requests.select(F.concat(F.lit("email "), _normalized("email")).alias("key")))
+    own = F.when(F.col("uuid").isNotNull(), F.concat(F.lit("id "), _normalized("uuid")))
+    return own.otherwise(F.concat(F.lit("email "), _normalized("email"))), subject_ids(keys, "key")
+
+
+def erase_resolved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven fields anonymized for every request, also with a mistyped id or only an
+    email, and in anonymous events that carry a requester's email."""
+    events = user_events(spark, data_dir)
+    key, requested = resolved_requests(events, table(spark, data_dir, "erasure_requests"))
+    return _seven(events.withColumn("_key", key), requested, event_key="_key", subject_key="key").drop("_key")
+
+
 # -- reference SQL (DuckDB, tables as views under their names) --------------------------------
 # Draws are keyed exactly as in `fieldveil.functions.draws`: the first 13 hex
 # digits of SHA-256("seed|label|event_id") divided by 2^52.
@@ -217,6 +246,10 @@ def _seven_field_select(flag: str, unmatched_null: bool = False, skip_falsy: boo
   attempts, items, attributes, context, event_type, app_version, event_ts, received_at"""
 
 
+def _norm_sql(column: str) -> str:
+    return f"nullif(lower(regexp_replace({column}, '^\\s+|\\s+$', '', 'g')), '')"
+
+
 def _seven_field_sql(subjects_cte: str, **kw) -> str:
     return f"""
 WITH {subjects_cte},
@@ -232,6 +265,15 @@ _EITHER = ("subjects AS (SELECT uuid FROM erasure_requests WHERE uuid IS NOT NUL
            "UNION SELECT account_uuid FROM account_closures WHERE account_uuid IS NOT NULL)")
 
 ANONYMIZE_EVENTS_SQL = _seven_field_sql(_REQUESTED)
+ERASE_RESOLVED_REQUESTS_SQL = f"""
+WITH asked AS (SELECT uuid IS NULL AS by_email, {_norm_sql('uuid')} AS id, {_norm_sql('email')} AS mail FROM erasure_requests),
+seen AS (SELECT *, {_norm_sql('uuid')} AS id, {_norm_sql('email')} AS mail FROM user_events),
+ids AS (SELECT id FROM asked UNION SELECT id FROM seen WHERE mail IN (SELECT mail FROM asked WHERE by_email AND mail IS NOT NULL)),
+flagged AS (SELECT *, coalesce(id IN (SELECT id FROM ids WHERE id IS NOT NULL), false)
+  OR uuid IS NULL AND coalesce(mail IN (SELECT mail FROM asked WHERE mail IS NOT NULL), false) AS _flagged FROM seen)
+SELECT {_seven_field_select("_flagged")}
+FROM flagged
+"""
 ANONYMIZE_CLOSED_ACCOUNTS_SQL = _seven_field_sql(_CLOSED)
 ANONYMIZE_ALL_SUBJECTS_SQL = _seven_field_sql(_EITHER)
 ANONYMIZE_UNMATCHED_NULL_SQL = _seven_field_sql(_REQUESTED, unmatched_null=True)

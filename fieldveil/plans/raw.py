@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from fieldveil.functions.draws import row_key_column
 from fieldveil.functions.json_text import json_rewrite_column
+from fieldveil.operators.inventory import json_inventory
 from fieldveil.operators.paths import split_path
 from fieldveil.operators.rewrite import FLAG, anonymize_fields
 from fieldveil.operators.subjects import flag_subjects, subject_ids
@@ -182,6 +183,11 @@ def anonymize_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return good
 
 
+def inventory_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field path of the landed lines with its value types and counts, to choose what to anonymize."""
+    return json_inventory(event_lines(spark, data_dir), "line")
+
+
 def anonymize_as_shipped(spark: SparkSession, data_dir: str, fraction: float = 0.3, seed: int = 0) -> DataFrame:
     """The compatibility settings, on the landed lines: schema inferred
     from the lines, subject ids taken from a 30% sample (seed 0) of the same

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldveil.sources.json_lines import _retype, _text_schema, parse_whole
+from fieldveil.sources.json_lines import CORRUPT, _retype, _text_schema, parse_json_text, parse_whole
 
 DOC_POS = "doc_pos"
 BODY = "body"
@@ -66,3 +66,23 @@ def parse_json_documents(df: DataFrame, body_col: str, schema: T.StructType, *,
     events = rows.where(F.col(BODY).isNull()).select(*keep, *schema.names)
     bad = rows.where(F.col(BODY).isNotNull()).select(*keep, BODY)
     return events, bad
+
+
+def read_document_events(df: DataFrame, body_col: str, schema: T.StructType, *, keep: Sequence[str] = (),
+                         corrupt_col: str = CORRUPT) -> DataFrame:
+    """One row per event of each document, each checked on its own as strictly as a JSON line.
+
+    Columns: `keep`, doc_pos (the event's place in its document, null for an unreadable one), the declared columns,
+    and `corrupt_col`: the JSON text of an event that breaks its declared types, or a whole unreadable document.
+    """
+    body = F.col(body_col)
+    single = F.coalesce(body.rlike(r"^\s*\{"), F.lit(False))
+    listed = F.when(single, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
+    entries = parse_whole(listed, T.ArrayType(T.VariantType(), True))["r"]
+    staged = df.select(*keep, body.alias("_body"), F.when(~single | (F.size(entries) == 1), entries).alias("_entries"))
+    readable = F.col("_entries").isNotNull()
+    rows = (staged.where(readable).select(*keep, F.posexplode("_entries").alias(DOC_POS, "_entry"))
+            .select(*keep, F.col(DOC_POS).cast("long"), F.coalesce(F.to_json("_entry"), F.lit("null")).alias("_text"))
+            .unionByName(staged.where(~readable).select(*keep, F.lit(None).cast("long").alias(DOC_POS),
+                                                        F.coalesce("_body", F.lit("")).alias("_text"))))
+    return parse_json_text(rows, "_text", schema, keep=(*keep, DOC_POS), corrupt_col=corrupt_col, skip_blank=False)

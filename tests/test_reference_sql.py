@@ -22,6 +22,7 @@ CASES = [
     (erasure.anonymize_unmatched_null, erasure.ANONYMIZE_UNMATCHED_NULL_SQL),
     (erasure.anonymize_skip_falsy_nested, erasure.ANONYMIZE_SKIP_FALSY_NESTED_SQL),
     (erasure.anonymize_with_user_id, erasure.ANONYMIZE_WITH_USER_ID_SQL),
+    (erasure.erase_resolved_requests, erasure.ERASE_RESOLVED_REQUESTS_SQL),
     (erasure.anonymize_array_of_structs, erasure.ANONYMIZE_ARRAY_OF_STRUCTS_SQL),
     (erasure.anonymize_deep_path, erasure.ANONYMIZE_DEEP_PATH_SQL),
     (erasure.project_flat_paths, erasure.PROJECT_PATHS_SQL),
