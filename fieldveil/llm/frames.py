@@ -8,14 +8,25 @@ from pyspark.sql import functions as F
 from fieldveil.session import run_dir
 
 
+#: Tells Spark to delete the shuffle files of a query when it ends, not when the driver next collects garbage.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to the cluster's shared folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
-    executor never makes them repeat what came before.
+    executor never makes them repeat what came before, and what was shuffled for
+    the result no longer takes disk.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(DROP_SHUFFLES, "false")
+    conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(DROP_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
