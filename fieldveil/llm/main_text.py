@@ -7,9 +7,10 @@ main part around it, that is taken as a whole.  Otherwise parts beside it count
 too, if they are as dense as the least dense element on the way up to the body.
 Menus, page headers, footers, sidebars, notices, adverts, forms, scripts and
 reader comments are left out before, by their tags, classes, ids and roles.  A
-form, menu or other such part that holds the article or most of the page's text
-is a wrapper and stays.  Reader comments may be longer than the article, so they
-stay only where hardly any other text is left.
+form, menu or other such part that holds the page's one article, or nearly all of
+its text, is a wrapper and stays.  Comments, adverts, cookie notices, footers and what
+stands beside the text inside an article may well be longer than it; they stay only
+where no other text is left.
 
 White space becomes single spaces, and blocks are joined by a space.  A null or
 empty page gives an empty text.  Broken markup is read as browsers do: unclosed
@@ -21,6 +22,8 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -44,9 +47,11 @@ LEFT_OUT_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrum
                            "subscribe toolbar widget".split())
 PLACES = frozenset("area bar bottom buttons global items left links list main primary right secondary section site "
                    "top".split())
-COMMENTS = frozenset(("comment", "comments", "replies"))
-#: A part that holds more than this share of the text outside of links is a wrapper; the second is for comments.
-MOST, NEARLY_ALL = 0.5, 0.9
+#: Parts marked by these are never wrappers.
+NO_WRAPPERS = frozenset("ad ads advert adverts advertisement comment comments consent contentinfo cookie cookies footer replies "
+                        "sponsor sponsored".split())
+#: Another part that holds more than this share of the text outside of links is a wrapper.
+NEARLY_ALL = 0.9
 WHOLE = ("article", "main")
 #: Open elements that a new one ends, and the elements that keep them open.
 ENDS = {"li": (("li",), ("ul", "ol")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
@@ -65,10 +70,11 @@ def _marks(names: str) -> frozenset[str]:
 
 
 class _Element:
-    __slots__ = ("tag", "up", "start", "end", "chars", "tags", "link_chars", "link_tags", "children", "density")
+    __slots__ = ("tag", "up", "depth", "start", "end", "chars", "tags", "link_chars", "link_tags", "children", "density")
 
     def __init__(self, tag: str, up: _Element | None, start: int):
         self.tag, self.up, self.start, self.end = tag, up, start, start
+        self.depth = up.depth + 1 if up else 0
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.children: list[_Element] = []
         self.density = 0.0
@@ -83,7 +89,9 @@ class _Page(HTMLParser):
         self.root = self.at = _Element("body", None, 0)
         self.elements = [self.root]
         self.left_out: list[str] = []  # open elements inside a part that is left out
-        self.beside: list[tuple[_Element, bool]] = []  # parts that may be left out, and whether they are comments
+        self.beside: list[tuple[_Element, bool]] = []  # parts that may be left out, and whether they can be wrappers
+        self.articles: list[_Element] = []  # articles and main parts that are not inside another
+        self.open: dict[str, list[_Element]] = defaultdict(list)  # by tag, outermost first
 
     def _close(self, element: _Element) -> None:
         """Close `element` and all that is open inside it."""
@@ -95,17 +103,25 @@ class _Page(HTMLParser):
             for count in ("chars", "tags", "link_chars", "link_tags"):
                 setattr(up, count, getattr(up, count) + getattr(at, count))
             self.at = up
+            self.open[at.tag].pop()
             if at.tag not in INLINE:
                 self.texts.append(" ")
             if at is element:
                 return
 
+    def _depth(self, tags: tuple[str, ...]) -> int:
+        """How deep the innermost open element of `tags` lies; 0 without any."""
+        return max((self.open[tag][-1].depth for tag in tags if self.open[tag]), default=0)
+
     def _open(self, tags: tuple[str, ...], until: tuple[str, ...] = ()) -> _Element | None:
         """The outermost open element of `tags` below the next of `until`."""
-        found, at = None, self.at
-        while at.up is not None and at.tag not in until:
-            found, at = at if at.tag in tags else found, at.up
-        return found
+        above = self._depth(until)
+        found = []
+        for tag in tags:
+            same = self.open[tag]
+            at = bisect_right(same, above, key=lambda e: e.depth)
+            found += same[at:at + 1]
+        return min(found, key=lambda e: e.depth, default=None)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.left_out:
@@ -133,8 +149,12 @@ class _Page(HTMLParser):
         element = _Element(tag, self.at, len(self.texts))
         self.at.children.append(element)
         self.elements.append(element)
-        if marks or tag in BESIDE or tag == "header" and self._open(WHOLE) is None:
-            self.beside.append((element, not COMMENTS.isdisjoint(marks)))
+        in_article = self._depth(WHOLE) > 0
+        if marks or tag in BESIDE or tag == "header" and not in_article:
+            self.beside.append((element, not in_article and tag != "footer" and NO_WRAPPERS.isdisjoint(marks)))
+        if tag in WHOLE and not in_article:
+            self.articles.append(element)
+        self.open[tag].append(element)
         self.at = element
 
     def handle_endtag(self, tag: str) -> None:
@@ -143,13 +163,8 @@ class _Page(HTMLParser):
                 while self.left_out.pop() != tag:
                     pass
             return
-        at = self.at
-        while at.up is not None and at.tag != tag:
-            if at.tag in WHOLE:
-                return
-            at = at.up
-        if at.up is not None:
-            self._close(at)
+        if self.open[tag] and (tag in WHOLE or self.open[tag][-1].depth > self._depth(WHOLE)):
+            self._close(self.open[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if self.left_out:
@@ -157,7 +172,7 @@ class _Page(HTMLParser):
         self.texts.append(data)
         chars = len(data) - data.count(" ")
         self.at.chars += chars
-        if self._open(("a",)) is not None:
+        if self.open["a"]:
             self.at.link_chars += chars
 
 
@@ -172,15 +187,11 @@ def _inside(element: _Element) -> Iterator[_Element]:
 
 def _leave_out_parts(page: _Page) -> None:
     """Take the parts beside the article out of the page, innermost first."""
-    for element, comments in reversed(page.beside):
+    for element, wrapper in reversed(page.beside):
         plain, total = element.chars - element.link_chars, page.root.chars - page.root.link_chars
-        if plain > (NEARLY_ALL if comments else MOST) * total:
+        if plain == total > 0 or wrapper and plain > NEARLY_ALL * total:
             continue
-        # An article inside another one is a comment or a teaser.
-        up = element.up
-        while up is not None and up.tag != "article":
-            up = up.up
-        if not comments and up is None and any(e.tag in WHOLE for e in _inside(element)):
+        if wrapper and len(page.articles) == 1 and element.start <= page.articles[0].start < element.end:
             continue
         element.up.children.remove(element)
         page.texts[element.start:element.end] = [""] * (element.end - element.start)

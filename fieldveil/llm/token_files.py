@@ -35,6 +35,9 @@ AT_ONCE, REMEMBERED = 4_000_000, 500_000
 BLOCKS = "part int, block int, n_ids long, doc_ids array<long>, doc_sizes array<long>, codes binary"
 
 
+MARKED = re.compile("[A-Z][\u0300-\u036f]")
+
+
 class WordTokenizer:
     """Token ids of texts by the tokenizers library, which sees each distinct word once.
 
@@ -54,8 +57,10 @@ class WordTokenizer:
         if len(texts) > 1 and sum(map(len, texts)) > AT_ONCE:
             half = len(texts) // 2
             return self.encode(texts[:half]) + self.encode(texts[half:])
-        # Capitals A-Z do not matter, except in the names of special tokens.
-        cut = [self.words.findall(t if "<|" in t else t.encode().lower().decode()) for t in texts]
+        # Capitals A-Z do not matter, except in the names of special tokens and before a combining mark: some letters
+        # have a composed form only as small ones, and the tokenizer composes first.
+        cut = [self.words.findall(t if "<|" in t or not t.isascii() and MARKED.search(t) else t.encode().lower().decode())
+               for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         if new := list(set().union(*cut).difference(self.known)):

@@ -1,5 +1,7 @@
 """Articles in pages of different make; the pages are made up for the test."""
 
+import time
+
 import pytest
 
 from fieldveil.llm.main_text import extract_main_text, main_text
@@ -24,6 +26,13 @@ CASES = {
     "page without comments": (f"<div id='page' class='no-comments'><div><p>{LONG}</p></div></div>", LONG),
     "form around the page": (f"<form><div class='site-footer'>Me</div><div><p>{LONG}</p><p>{LONG}</p></div></form>", LONG * 2),
     "long comments": (f"<div><p>{LONG}</p><p>{LONG}</p></div><div class='comment-list'><article>{LONG * 5}</article></div>", LONG * 2),
+    "longer cookie notice": (f"<div class='cookie-notice'>{LONG * 20}</div><div><p>A short post.</p></div>", "A short post."),
+    "article and longer notice": (
+        f"<div class='cookie-notice'><p>{LONG * 20}</p></div><article><p>A short post.</p></article>", "A short post."),
+    "longer footer": (f"<div><p>A short post.</p></div><footer><p>{LONG * 20}</p></footer>", "A short post."),
+    "longer aside inside": (f"<article><p>A short post.</p><aside><p>{LONG * 20}</p></aside></article>", "A short post."),
+    "many comments inside": (
+        "<article><p>A short post.</p>" + f"<div class='comment'><p>{LONG}</p></div>" * 12 + "</article>", "A short post."),
     "plain text": ("Just  words", "Just words"), "empty": ("", ""), "null": (None, ""), "only a menu": (f"<nav>{MENU}</nav>", ""),
 }
 
@@ -39,6 +48,13 @@ def test_deep_and_long_pages():
     assert len(main_text(f"<article>{'<p>' + LONG * 20}" * 50 + "</article>")) > 200_000
 
 
+def test_time_grows_with_the_page():
+    begun = time.perf_counter()
+    assert main_text("<div>x" * 100_000) == " ".join("x" * 100_000)
+    main_text("<p>x<b>" * 50_000 + "</i></article>" * 50_000)
+    assert time.perf_counter() - begun < 30
+
+
 def test_pages_table(spark):
     rows = [(1, "u", CASES["cut short"][0], "x"), (1, "u", CASES["cut short"][0], "x"), (None, None, None, None)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
