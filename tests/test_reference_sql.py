@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck_rows
-from fieldveil.plans import audits, erasure, inplace, outputs, raw, subjects
+from fieldveil.plans import audits, erasure, inplace, outputs, raw, subjects, versioned
 
 CASES = [
     (subjects.subject_set, subjects.SUBJECT_SET_SQL),
@@ -53,6 +53,7 @@ CASES = [
     (outputs.convert_parquet_to_json_lines, outputs.CONVERT_PARQUET_TO_JSON_LINES_SQL),
     (outputs.anonymize_time_partitioned, outputs.ANONYMIZE_TIME_PARTITIONED_SQL),
     (outputs.read_partition_range, outputs.READ_PARTITION_RANGE_SQL),
+    (versioned.monthly_erasure, versioned.MONTHLY_ERASURE_SQL),
     (inplace.resume_after_stop, inplace.RESUME_AFTER_STOP_SQL),
     (raw.anonymize_json_lines, raw.ANONYMIZE_JSON_LINES_SQL),
     (audits.residual_pii_scan, audits.RESIDUAL_PII_SCAN_SQL),
