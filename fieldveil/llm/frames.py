@@ -12,7 +12,11 @@ from fieldveil.session import run_dir
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: Rows that Python workers get at once; 64 MB of long texts would otherwise be held several times over.
+ROWS_AT_ONCE = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def stored(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
     """Write `df` to the cluster's shared folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
@@ -21,12 +25,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_dir(df.sparkSession, name)
     conf = df.sparkSession.conf
-    before = conf.get(DROP_SHUFFLES, "false")
+    before = {DROP_SHUFFLES: conf.get(DROP_SHUFFLES, "false"), ROWS_AT_ONCE: conf.get(ROWS_AT_ONCE)}
     conf.set(DROP_SHUFFLES, "true")
+    conf.set(ROWS_AT_ONCE, str(rows_at_once or before[ROWS_AT_ONCE]))
     try:
         df.write.parquet(path)
     finally:
-        conf.set(DROP_SHUFFLES, before)
+        for key, value in before.items():
+            conf.set(key, value)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

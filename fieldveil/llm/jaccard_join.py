@@ -218,7 +218,7 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_colum
     if BAND_RATIO * percent <= 100:
         raise ValueError(f"the sketches find overlaps above {100 / BAND_RATIO:.0f} percent only")
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sketched = stored(docs.select("id", _sketched(length, percent)("text").alias("s")).select("id", "s.*"), "sketches")
+    sketched = stored(docs.select("id", _sketched(length, percent)("text").alias("s")).select("id", "s.*"), "sketches", rows_at_once=1000)
     classes = stored(sketched.where("n_shingles > 0 and id is not null").groupBy("digest").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("spare").alias("spare"),
         F.first("words").alias("words"), F.first("parity").alias("parity")), "sketch-classes")
@@ -241,7 +241,7 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_colum
         for side in ("b", "a"):
             pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"{side}_text")), side)
         found = stored(pairs.where(_overlapping(length, percent)("a_text", "b_text"))
-                       .select(F.col("a").alias("high"), F.col("b").alias("low")), "sketch-links")
+                       .select(F.col("a").alias("high"), F.col("b").alias("low")), "sketch-links", rows_at_once=1000)
         if found.head(1):
             links = found if links is None else links.unionByName(found)
             labels = stored(component_labels(links), "sketch-labels")

@@ -189,7 +189,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """One row per document: its counts, whether it fails the fixed rules, its distance, and whether it is kept."""
     rows = docs.select("doc_id", "text", "lang", "source")
     measured = _measured(rows, F.col("text"), F.col("lang"), F.col("source"))
-    measured = stored(measured.select("doc_id", "stats", "narrow", "wide"), "quality-statistics")
+    measured = stored(measured.select("doc_id", "stats", "narrow", "wide"), "quality-statistics", rows_at_once=1000)
     return _judged(measured, _fitted(measured)).select(
         "doc_id", *[F.col(f"stats.{c}").alias(c) for c in COUNTS], "base_failed", "kept", "distance")
 
@@ -202,7 +202,7 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     """
     row = F.col("row")
     measured = _measured(packed(docs), row["text"], row["lang"], row["source"])
-    points = stored(measured.select("stats", "narrow", "wide"), "quality-statistics")
+    points = stored(measured.select("stats", "narrow", "wide"), "quality-statistics", rows_at_once=1000)
     return unpacked(_judged(measured, _fitted(points)).where("kept"), docs)
 
 
