@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldveil.llm.decontamination import drop_contaminated
-from fieldveil.llm.frames import documents, stored
+from fieldveil.llm.frames import ROWS_AT_ONCE, documents, stored
 from fieldveil.llm.jaccard_join import keep_one_of_each_group
 from fieldveil.llm.piece_tokens import default_model, encode_documents
 from fieldveil.llm.quality_rules import keep_good_documents
@@ -24,6 +24,8 @@ from fieldveil.llm.secret_scan import redact_secrets
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Also has the session hand Python workers fewer texts at once, as they may be long."""
+    spark.conf.set(ROWS_AT_ONCE, "1000")
     return keep_good_documents(docs)
 
 
