@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldveil.session import run_dir
 
 
-#: Tells Spark to delete the shuffle files of a query when it ends, not when the driver next collects garbage.
-DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
 #: Rows that Python workers get at once; 64 MB of long texts would otherwise be held several times over.
 ROWS_AT_ONCE = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
@@ -20,22 +18,25 @@ def stored(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFra
     """Write `df` to the cluster's shared folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
-    executor never makes them repeat what came before, and what was shuffled for
-    the result no longer takes disk.
+    executor never makes them repeat what came before.
     """
     path = run_dir(df.sparkSession, name)
     conf = df.sparkSession.conf
-    before = {DROP_SHUFFLES: conf.get(DROP_SHUFFLES, "false"), ROWS_AT_ONCE: conf.get(ROWS_AT_ONCE)}
-    conf.set(DROP_SHUFFLES, "true")
-    conf.set(ROWS_AT_ONCE, str(rows_at_once or before[ROWS_AT_ONCE]))
+    before = conf.get(ROWS_AT_ONCE)
+    conf.set(ROWS_AT_ONCE, str(rows_at_once or before))
     try:
         df.write.parquet(path)
     finally:
-        for key, value in before.items():
-            conf.set(key, value)
+        conf.set(ROWS_AT_ONCE, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def drop_shuffles(spark: SparkSession) -> None:
+    """Free the disk that finished queries shuffled to; Spark does so once the driver has collected their garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fieldveil.llm.components import component_labels
-from fieldveil.llm.frames import documents, packed, stored, unpacked
+from fieldveil.llm.frames import documents, drop_shuffles, packed, stored, unpacked
 
 #: Bits of the parity of small sets; larger sets have at least one for each shingle, always a power of two.
 PARITY_BITS = 1024
@@ -222,13 +222,17 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_colum
     classes = stored(sketched.where("n_shingles > 0 and id is not null").groupBy("digest").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("spare").alias("spare"),
         F.first("words").alias("words"), F.first("parity").alias("parity")), "sketch-classes")
+    drop_shuffles(docs.sparkSession)
     groups = stored(_groups(classes), "sketch-groups")
+    drop_shuffles(docs.sparkSession)
     texts = stored(docs.join(groups.select("id").distinct(), "id").dropDuplicates(["id"]), "sketch-texts")
+    drop_shuffles(docs.sparkSession)
     sets = classes.select("id", "n_shingles", "parity")
 
     firsts = stored(_first_pairs(groups, sets, percent), "sketch-pairs")
     links, labels = None, None
     for first, last in ROUNDS:
+        drop_shuffles(docs.sparkSession)
         if last == 0:
             pairs = firsts.groupBy("b").agg(F.min("a").alias("a"))
         elif last == 1:
