@@ -41,6 +41,10 @@ from fieldveil.llm.frames import documents, drop_shuffles, packed, stored, unpac
 PARITY_BITS = 1024
 #: Sizes in a band differ by up to this factor.
 BAND_RATIO = 1.35
+#: Words of the sketches of small sets; the fewer shingles share a word, the fewer words are empty.
+LEAST_WORDS = 24
+#: How often the shingles of a set are dealt over words while too many stay empty; the last deal keeps the empty words.
+DEALS = 4
 ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Ranks of the members that the others are compared with, round by round; the last round leaves no pair out.
 #: Before, each member is compared with one first member only, which connects most.
@@ -74,18 +78,29 @@ def size_band(band: int, percent: int) -> tuple[int, int, int]:
 
 
 def sketch_words(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the sketch words for the set's own size band, and for the next if it can hold partners."""
+    """Keys of the sketch words for the set's own size band, and for the next if it can hold partners.
+
+    A word that no shingle falls into is the same in many unrelated sets, so it gives no key.  Linked sets can then miss
+    each other only if both have fewer other words than `needed`; such sets are dealt again, over other words.
+    """
     size, band, keys = len(hashes), 0, [np.empty(0, np.uint64)]
     while size_band(band + 1, percent)[0] <= size:
         band += 1
     for b in (band, band + 1):
-        least, words, _ = size_band(b, percent)
+        least, words, spare = size_band(b, percent)
         if words and 100 * size >= percent * least:
-            sketch = np.zeros(words, np.uint64)
-            np.bitwise_xor.at(sketch, (hashes >> np.uint64(20)) % np.uint64(words), hashes * ODD)
-            place = np.arange(words, dtype=np.uint64) + np.uint64(b << 40)
-            mixed = (sketch ^ (sketch >> np.uint64(31))) * ODD + (place + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
-            keys.append(mixed ^ (mixed >> np.uint64(32)))
+            needed = min(words, 1 + 2 * spare + size * (100 - percent) // percent)
+            words = max(words, LEAST_WORDS)
+            for deal in range(DEALS):
+                sketch = np.zeros(words, np.uint64)
+                np.bitwise_xor.at(sketch, (hashes >> np.uint64(20 + 8 * deal)) % np.uint64(words), hashes * ODD)
+                filled = np.flatnonzero(sketch) if deal < DEALS - 1 else np.arange(words)
+                place = filled.astype(np.uint64) + np.uint64((b << 40) + (deal << 36))
+                sketch = sketch[filled]
+                mixed = (sketch ^ (sketch >> np.uint64(31))) * ODD + (place + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+                keys.append(mixed ^ (mixed >> np.uint64(32)))
+                if len(filled) >= needed:
+                    break
     return np.concatenate(keys)
 
 

@@ -1,6 +1,7 @@
 """Links and components against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -71,6 +72,34 @@ def test_components_equal_all_pairs(spark, length, percent):
     assert {i: r.component_id for i, r in found.items()} == smallest_reachable(sets, percent)
 
 
+def short_texts(count):
+    """Unrelated texts of 6 to 12 words, some of them followed by a copy with one more word, made up for the test."""
+    made = random.Random(3)
+    texts = []
+    while len(texts) < count:
+        text = [f"w{made.randrange(5000)}" for _ in range(made.randint(6, 12))]
+        texts.append(" ".join(text))
+        if made.random() < 0.1:
+            texts.append(" ".join(text + ["more"]))
+    return texts
+
+
+def test_short_unrelated_texts(spark):
+    texts = short_texts(2500)
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.component_id for r in jaccard_join.link_documents(docs, 4, 85).collect()}
+    assert found == smallest_reachable({i: shingle_set(t, 4) for i, t in enumerate(texts)}, 85)
+
+
+@pytest.mark.parametrize("length, percent", [(4, 85), (5, 80)])
+def test_unrelated_texts_have_few_words_in_common(length, percent):
+    """The pairs to compare grow with the texts, not with their square."""
+    for count in (5_000, 20_000):
+        members = Counter(int(word) for text in short_texts(count)
+                          for word in set(jaccard_join.sketch_words(jaccard_join.shingles(text, length), percent)))
+        assert sum(n * (n - 1) // 2 for n in members.values()) < 2 * count
+
+
 def test_one_of_each_group_stays(spark):
     rows = [(5, "a b c d e f", "x", None), (3, "A b c d e f", "x", None), (9, None, None, None), (8, "", "x", "y"),
             (4, "other words", "x", "y"), (4, "other words", "x", "y"), (None, "a b c d e f", "x", "y")]
