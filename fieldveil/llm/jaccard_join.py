@@ -41,8 +41,6 @@ from fieldveil.llm.frames import documents, drop_shuffles, packed, stored, unpac
 PARITY_BITS = 1024
 #: Sizes in a band differ by up to this factor.
 BAND_RATIO = 1.35
-#: Words of the sketches of small sets; the fewer shingles share a word, the fewer words are empty.
-LEAST_WORDS = 24
 #: How often the shingles of a set are dealt over words while too many stay empty; the last deal keeps the empty words.
 DEALS = 4
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -89,8 +87,9 @@ def sketch_words(hashes: np.ndarray, percent: int) -> np.ndarray:
     for b in (band, band + 1):
         least, words, spare = size_band(b, percent)
         if words and 100 * size >= percent * least:
-            needed = min(words, 1 + 2 * spare + size * (100 - percent) // percent)
-            words = max(words, LEAST_WORDS)
+            largest = min(size_band(b + 1, percent)[0] - 1, 100 * size // percent)
+            needed = 1 + 2 * spare + (size + largest) * (100 - percent) // (100 + percent)
+            words += words // 32 + 1024 // words ** 2  # the fewer shingles a set has, the more words stay empty
             for deal in range(DEALS):
                 sketch = np.zeros(words, np.uint64)
                 np.bitwise_xor.at(sketch, (hashes >> np.uint64(20 + 8 * deal)) % np.uint64(words), hashes * ODD)
