@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,8 @@ from fieldveil.session import run_dir
 
 #: Rows that Python workers get at once; 64 MB of long texts would otherwise be held several times over.
 ROWS_AT_ONCE = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Whether a query's shuffle files go as soon as it ends; nobody reads them once the result is stored.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
@@ -22,21 +22,17 @@ def stored(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFra
     """
     path = run_dir(df.sparkSession, name)
     conf = df.sparkSession.conf
-    before = conf.get(ROWS_AT_ONCE)
-    conf.set(ROWS_AT_ONCE, str(rows_at_once or before))
+    before = {name: conf.get(name) for name in (ROWS_AT_ONCE, FREE_SHUFFLES)}
+    conf.set(ROWS_AT_ONCE, str(rows_at_once or before[ROWS_AT_ONCE]))
+    conf.set(FREE_SHUFFLES, "true")
     try:
         df.write.parquet(path)
     finally:
-        conf.set(ROWS_AT_ONCE, before)
+        for name, value in before.items():
+            conf.set(name, value)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def drop_shuffles(spark: SparkSession) -> None:
-    """Free the disk that finished queries shuffled to; Spark does so once the driver has collected their garbage."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
