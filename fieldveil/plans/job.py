@@ -96,7 +96,8 @@ def _read(spark: SparkSession, path: str, fmt: str, multiline: bool, schema=None
 
 
 def run_job(spark: SparkSession, spec: JobSpec) -> dict:
-    """Run the erasure job end to end; returns the report (counts, seconds, preview)."""
+    """Run the erasure job end to end; returns the report (counts, seconds) and a preview of rewritten values by field,
+    each with the file it came from."""
     with timed("erasure job") as clock:
         events = _read(spark, spec.events_path, spec.input_format, spec.multiline, spec.events_schema,
                        spec.provenance_col)
@@ -119,7 +120,8 @@ def run_job(spark: SparkSession, spec: JobSpec) -> dict:
         result.write.mode("errorifexists").format(spec.output_format).save(spec.output_path)
         typed = [f for f in spec.fields if f.split(".")[0].strip() not in spec.json_columns]
         preview = preview_examples(out, typed, key_col=spec.row_key[0] if spec.row_key else spec.event_key,
-                                   id_col=spec.event_key, n=spec.preview_rows)
+                                   id_col=spec.event_key, n=spec.preview_rows, values=True,
+                                   also=(spec.provenance_col,) if spec.provenance_col else ())
     report = dict(obs.get) if obs is not None else {}
     report["seconds"] = clock["seconds"]
     log.info("erasure report: %s", report)

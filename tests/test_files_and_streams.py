@@ -91,6 +91,8 @@ def test_whole_job_from_json_files(spark):
     assert spark.read.parquet(quarantine).count() == 1
     fields = {r.field for r in result["preview"].collect()}
     assert {"email", "card.last4Digits", "meta.city"} <= fields
+    assert {r.value for r in result["preview"].where("field = 'email'").collect()} == {H("a@x.test"), H("")}
+    assert "filename" in result["preview"].columns
 
 
 def _land(spark, df, folder: str, name: str) -> None:

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from fieldveil.operators.preview import first_examples, preview_examples
+from fieldveil.operators.rewrite import FLAG
 from fieldveil.plans import audits, erasure, subjects
 
 
@@ -55,3 +59,20 @@ def test_whole_table_totals_are_scalar_subqueries_not_cross_joins(spark, sf001,
     plan = _plan(audits.hot_user_report(spark, sf001), capsys)
     assert "Subquery" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_preview_reads_once_and_ignores_repeated_keys(spark, tmp_path):
+    """Made-up events: one user repeats a key 5,000 times, another has the same keys once."""
+    rows = [(1, "busy", "a@x", ["de"], "f")] * 5000 + [(n, "busy", "b@x", None, "f") for n in range(2, 9)] + [
+        (1, "also", "c@x", None, "g"), (0, "other", "d@x", None, "g")]
+    events = spark.createDataFrame(rows, "event_id long, uuid string, email string, langs array<string>, filename string")
+    events.write.parquet(str(tmp_path / "events"))
+    flagged = spark.read.parquet(str(tmp_path / "events")).withColumn(FLAG, F.when(F.col("uuid") != "other", 1))
+    found = preview_examples(flagged, ["email", "langs", "email"], n=3, values=True, also=["filename"])
+    assert [tuple(r) for r in found.collect()] == [
+        ("email", 1, "also", "c@x", "g"), ("email", 2, "busy", "b@x", "f"), ("email", 3, "busy", "b@x", "f"),
+        ("langs", 1, "busy", "[de]", "f")]
+    assert found.columns == ["field", "event_id", "uuid", "value", "filename"]
+    assert preview_examples(flagged, []).count() == 0
+    plan = first_examples(flagged, ["email", "langs"], "event_id", "uuid", 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "WindowGroupLimit" in plan
