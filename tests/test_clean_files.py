@@ -7,6 +7,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldveil.operators.subjects import subject_ids
 from fieldveil.plans import clean_files as module
@@ -144,3 +145,17 @@ def test_line_numbers_hold_across_blocks(spark, tmp_path):
              for name in ("long.txt", "other.txt")}
     assert found == {"long.txt": text, "other.txt": ["x", "", "y"]}
     assert sorted(r.line_no for r in rows if r.path.endswith("long.txt")) == list(range(1, 5001))
+
+
+def test_small_files_are_written_by_several_tasks_and_replaced_with_their_checksums(spark, tmp_path):
+    lines = spark.range(400).selectExpr("id % 200 AS file", "id div 200 AS line_no", "cast(id AS string) AS line")
+    for version in ("old", "new"):
+        folder = f"{tmp_path}/{version}"
+        line_files.write_line_files(lines.withColumn("line", F.concat("line", F.lit(version))), folder, 200)
+        written = line_files.written_files(spark, folder)
+        assert len(written) == 200
+        assert len({path.rsplit("/", 1)[1].split("-")[1] for path in written.values()}) == 4
+        assert line_files.put_in_place(spark, folder, {n: f"{tmp_path}/files/{n}.txt" for n in range(200)}) == 200
+        assert not line_files.written_files(spark, folder)
+    found = line_files.numbered_lines(spark, f"{tmp_path}/files").collect()
+    assert sorted(r.line for r in found) == sorted(f"{i}new" for i in range(400))
