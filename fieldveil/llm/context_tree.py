@@ -1,12 +1,14 @@
 """Score texts by context-tree weighting over bytes, beside a plain word model.
 
-Each byte becomes one of 64 symbols: the 62 most frequent bytes of the training
-texts, one for all others, and one for the end of a text.  A symbol is coded by
-six binary decisions.  At every decision, contexts of zero to three symbols each
-keep a Krichevsky-Trofimov estimate, and all depths are mixed by how well they
-would have coded the training texts.  Because that depends on the counts alone,
-the model follows from the counts of all groups of four symbols.  It is a table
-of 64^4 code lengths, 64 MB whatever the size of the corpus.
+Texts are spelled in 64 symbols: one for the end of a text, one for each of the 59
+most frequent bytes of the training texts, and four that each open a pair of
+symbols for one of the other bytes.  So every byte has a spelling and counts of its
+own, however many kinds there are.  A symbol is coded by six binary decisions.  At
+every decision, contexts of zero to three symbols each keep a Krichevsky-Trofimov
+estimate, and all depths are mixed by how well they would have coded the training
+texts.  Because that depends on the counts alone, the model follows from the counts
+of all groups of four symbols, which those of all groups of four bytes give.  It is
+a table of 64^4 code lengths, 64 MB whatever the size of the corpus.
 
 The plain model gives each word its smoothed frequency in the training texts.
 Frequent words, up to a fixed number, are known to every task; the counts of all
@@ -31,7 +33,8 @@ from fieldveil.llm.frames import documents, stored
 
 BITS, DEPTH = 6, 3
 SYMBOLS = 2**BITS
-RARE = SYMBOLS - 1
+#: The first of the symbols that open a pair; with 64 symbols each to follow, they spell all remaining bytes.
+OPENING = SYMBOLS - 4
 #: Words whose counts every task knows; the others are joined.
 FREQUENT_WORDS = 50_000
 #: Characters that are counted at once.
@@ -146,25 +149,50 @@ def count_corpus(texts: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
+def _spelling(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of each byte, from how often each occurs, and which of the two places are in use."""
+    symbols, used = np.zeros((256, 2), np.uint8), np.zeros((256, 2), bool)
+    by_count = 1 + np.argsort(-totals[1:], kind="stable")
+    symbols[by_count[:OPENING - 1], 0] = np.arange(1, OPENING)
+    others = np.sort(by_count[OPENING - 1:])
+    symbols[others, 0], symbols[others, 1] = np.divmod(np.arange(len(others)), SYMBOLS)
+    symbols[others, 0] += OPENING
+    used[:, 0], used[others, 1] = True, True
+    return symbols, used
+
+
+def _spelled(data: bytes, symbols: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """The symbols of a text, with three ends in front and its own end."""
+    found = np.frombuffer(data, np.uint8)
+    pairs = used[found, 1].any()
+    own = symbols[found][used[found]] if pairs else symbols[found, 0]
+    return np.concatenate([np.zeros(DEPTH, np.uint8), own, np.zeros(1, np.uint8)])
+
+
 def _symbol_counts(grams: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbol of each byte, counts of all groups of four symbols, and log10 share of each byte among the rare ones."""
+    """The spelling of each byte (see `_spelling`) and the counts of all groups of four symbols."""
     last = grams.groupBy(F.col("key").bitwiseAND(F.lit(255)).alias("byte")).agg(F.sum("n").alias("n")).collect()
     totals = np.zeros(256)
     for row in last:
         totals[row.byte] = row.n
-    symbol_of = np.full(256, RARE)
-    symbol_of[0] = 0
-    symbol_of[1 + np.argsort(-totals[1:], kind="stable")[:SYMBOLS - 2]] = np.arange(1, SYMBOLS - 1)
-    rare = np.where(symbol_of == RARE, totals + 0.5, 0)
-    symbols = F.array(*map(F.lit, symbol_of.tolist()))
-    place = [F.shiftleft(symbols[F.shiftright("key", 8 * i).bitwiseAND(F.lit(255)).cast("int")], BITS * i)
-             for i in range(DEPTH + 1)]
+    symbols, used = _spelling(totals)
+    pair = used[:, 1]
+    codes = F.array(*map(F.lit, np.where(pair, symbols[:, 0].astype(int) * SYMBOLS + symbols[:, 1], symbols[:, 0]).tolist()))
+    widths = F.array(*map(F.lit, np.where(pair, SYMBOLS**2, SYMBOLS).tolist()))
+    # Four bytes have four to eight symbols.  The last byte's own ones end the groups that are counted here.
+    spelled = F.lit(0).cast("long")
+    for i in range(DEPTH, -1, -1):
+        byte = F.shiftright("key", 8 * i).bitwiseAND(F.lit(255)).cast("int")
+        spelled = spelled * widths[byte] + codes[byte]
+    ends = F.when(widths[F.col("key").bitwiseAND(F.lit(255)).cast("int")] > SYMBOLS,
+                  F.array("spelled", F.shiftright("spelled", BITS))).otherwise(F.array("spelled"))
+    places = grams.select("key", "n", spelled.alias("spelled")).select("n", F.explode(ends).alias("end"))
     # At most 64^4 rows, and as many numbers as the table that every task gets.
-    found = grams.groupBy(sum(place[1:], place[0]).alias("place")).agg(F.sum("n").alias("n")).toPandas()
+    found = (places.groupBy(F.col("end").bitwiseAND(F.lit(SYMBOLS ** (DEPTH + 1) - 1)).alias("place"))
+             .agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros(SYMBOLS ** (DEPTH + 1), np.float32)
     counts[found.place.to_numpy(np.int64)] = found.n.to_numpy(np.float32)
-    with np.errstate(divide="ignore"):
-        return symbol_of.astype(np.uint8), counts, np.where(rare > 0, np.log10(rare / rare.sum()), 0)
+    return symbols, used, counts
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -179,19 +207,18 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = np.log10(total + 0.1 * (distinct + 1))
     frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
-    symbol_of, grams, rare = _symbol_counts(counts.where("gram"))
-    model = spark.sparkContext.broadcast((code_table(grams), symbol_of, rare, frequent.word.to_numpy(np.int64),
+    symbols, used, grams = _symbol_counts(counts.where("gram"))
+    model = spark.sparkContext.broadcast((code_table(grams), symbols, used, frequent.word.to_numpy(np.int64),
                                           np.log10(frequent.n.to_numpy(np.float64) + 0.1) - scale))
 
     @F.arrow_udf("score double, n_tokens long, n_known long, base double, rare array<struct<word: long, times: int>>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table, symbol_of, rare, frequent, logs = model.value
+        table, symbols, used, frequent, logs = model.value
         for batch in batches:
             rows = []
             for text in batch.to_pylist():
                 data = _lowered(text)
-                symbols = np.concatenate([np.zeros(DEPTH, np.uint8), symbol_of[np.frombuffer(data, np.uint8)], np.zeros(1, np.uint8)])
-                score = float(table[_grams(symbols, BITS)].sum(dtype=np.float64)) + float(rare[np.frombuffer(data, np.uint8)].sum())
+                score = float(table[_grams(_spelled(data, symbols, used), BITS)].sum(dtype=np.float64))
                 keys, times = np.unique(_word_keys(data), return_counts=True)
                 at = np.minimum(np.searchsorted(frequent, keys), max(len(frequent) - 1, 0))
                 known = frequent[at] == keys if len(frequent) else np.zeros(len(keys), bool)

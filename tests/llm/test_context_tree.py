@@ -90,6 +90,20 @@ def test_scores(spark, tmp_path, monkeypatch):
     assert max(unseen) < 0.75 < math.log10(256)  # well below eight bits a byte on texts that it has not seen
 
 
+def test_every_byte_is_told_apart(spark):
+    made = random.Random(3)
+    # Made-up texts of many scripts: more kinds of bytes than there are symbols.
+    letters = [chr(made.choice([97, 0x3b1, 0x430, 0x5d0, 0x627, 0x905, 0xe01, 0x4e00]) + made.randint(0, 25)) for _ in range(400)]
+    texts = ["".join(made.choices(letters, k=made.randint(0, 60))) for _ in range(60)] + ["", "a\0b"]
+    grams = context_tree.count_corpus(spark.createDataFrame([(t,) for t in texts], "text string")).where("gram")
+    symbols, used, counts = context_tree._symbol_counts(grams)
+    spellings = {bytes(symbols[b][used[b]]) for b in range(256)}
+    assert len(spellings) == 256 and len({b for t in texts for b in t.encode()}) > context_tree.SYMBOLS
+    expected = Counter(int(g) for t in texts
+                       for g in context_tree._grams(context_tree._spelled(t.encode(), symbols, used), context_tree.BITS))
+    assert {int(at): int(counts[at]) for at in counts.nonzero()[0]} == expected
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert context_tree.scores_of_documents(spark, str(tmp_path)).count() == 0
