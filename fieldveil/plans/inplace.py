@@ -21,6 +21,13 @@ was handled earlier are anonymized by the next run.
 The folders under `_replaced` hold the old, readable data.  The operator removes
 them once the result is checked; until then the erasure is not complete.  One run
 at a time may work on a dataset.
+
+Where requests come in many small batches, writing whole days for each of them
+would write the dataset over and over.  `update_rows` writes only the rows that a
+batch changes, to `<root>/_changes`, each with the file and row it stands for;
+`read_stored` shows them in place of the old ones.  `settle_changes` then replaces
+the days that hold such rows, once for all batches.  A day's new files have
+new names, so changes to its old files no longer apply from that moment on.
 """
 
 from __future__ import annotations
@@ -36,7 +43,7 @@ from pyspark.sql import types as T
 from fieldveil.functions.draws import row_key_column
 from fieldveil.operators.rewrite import FLAG, anonymize_fields
 from fieldveil.plans.erasure import ANONYMIZE_EVENTS_SQL
-from fieldveil.operators.subjects import flag_subjects, subject_events, subject_ids
+from fieldveil.operators.subjects import DEFAULT_BROADCAST_LIMIT, flag_subjects, subject_events, subject_ids
 from fieldveil.session import list_dirs, log, path_exists, rename, write_marker
 from fieldveil.sources.schemas import SEVEN_FIELDS
 from fieldveil.sources.sinks import utc_date
@@ -44,6 +51,8 @@ from fieldveil.sources.sinks import utc_date
 DAY = "event_date"
 ERASED = "_erased"
 READY = "_READY"
+CHANGES = "_changes"
+PLACE = ("_stored_file", "_stored_row")
 
 
 def _day_dir(root: str, day) -> str:
@@ -101,7 +110,10 @@ def replace_in_place(spark: SparkSession, root: str, subjects: DataFrame, *, fie
         flagged = flag_subjects(part, subjects, event_key=event_key).withColumn(FLAG, F.when(~erased, F.col(FLAG)))
         out = anonymize_fields(flagged, fields, row_key=row_key_column(row_key), seed=seed)
         out = out.withColumn(ERASED, erased | F.col(FLAG).isNotNull()).drop(FLAG)
-        out.hint("rebalance", DAY).write.partitionBy(DAY).parquet(staging)
+        # A task reads files of few days and writes them again; only a join that shuffles would scatter each day.
+        if subjects.count() > DEFAULT_BROADCAST_LIMIT:
+            out = out.hint("rebalance", DAY)
+        out.write.partitionBy(DAY).parquet(staging)
 
         before = {r[0]: r[1] for r in part.groupBy(DAY).count().collect()}
         after = {r[0]: r[1] for r in spark.read.parquet(staging).groupBy(DAY).count().collect()}
@@ -116,24 +128,69 @@ def replace_in_place(spark: SparkSession, root: str, subjects: DataFrame, *, fie
     return {"run_id": run, "swapped": [str(d) for d in days], "finished": finished, "replaced_folder": replaced}
 
 
+def _record_subjects(spark: SparkSession, root: str, subjects: DataFrame, key: str) -> None:
+    """Add the subjects that are not there yet to `<root>/_erasure_ledger`."""
+    ledger = f"{root}/_erasure_ledger"
+    new = subjects.select(F.col(key).cast("string").alias("subject"))
+    if path_exists(spark, ledger):
+        new = new.join(spark.read.parquet(ledger).select("subject"), "subject", "left_anti")
+    new.write.mode("append").parquet(ledger)
+
+
+def _recorded_subjects(spark: SparkSession, root: str, key: str) -> DataFrame:
+    return subject_ids(spark.read.parquet(f"{root}/_erasure_ledger").select(F.col("subject").alias(key)), key)
+
+
 def merge_erasure(spark: SparkSession, root: str, subjects: DataFrame, *, key: str = "uuid", **kw) -> dict:
     """Record `subjects`, then anonymize all rows of every subject recorded so far.
 
     The ledger in `<root>/_erasure_ledger` is written first, so a run that stops
     later is made good by the next one.
     """
-    ledger = f"{root}/_erasure_ledger"
-    new = subjects.select(F.col(key).cast("string").alias("subject"))
-    if path_exists(spark, ledger):
-        new = new.join(spark.read.parquet(ledger).select("subject"), "subject", "left_anti")
-    new.write.mode("append").parquet(ledger)
-    every = subject_ids(spark.read.parquet(ledger).select(F.col("subject").alias(key)), key)
-    return replace_in_place(spark, root, every, event_key=key, **kw)
+    _record_subjects(spark, root, subjects, key)
+    return replace_in_place(spark, root, _recorded_subjects(spark, root, key), event_key=key, **kw)
+
+
+def _with_place(stored: DataFrame) -> DataFrame:
+    """Stored rows with the file and the row number that tell them apart, equal rows included."""
+    return stored.withColumns(dict(zip(PLACE, (F.col("_metadata.file_path"), F.col("_metadata.row_index")))))
+
+
+def update_rows(spark: SparkSession, root: str, subjects: DataFrame, *, fields: Sequence[str] = SEVEN_FIELDS,
+                key: str = "uuid", row_key: Sequence[str] = ("event_id",), seed: int = 0) -> None:
+    """Record `subjects` and write the anonymized version of their rows, and of no others.
+
+    Rows that have one already are left alone, so a run that stopped is made good by repeating it.
+    """
+    _record_subjects(spark, root, subjects, key)
+    stored = _with_place(stored_rows(spark, root)).where(~F.coalesce(ERASED, F.lit(False)))
+    due = flag_subjects(stored, subjects, event_key=key, how="inner")
+    if path_exists(spark, f"{root}/{CHANGES}"):
+        due = due.join(spark.read.parquet(f"{root}/{CHANGES}").select(*PLACE), list(PLACE), "left_anti")
+    changed = anonymize_fields(due, fields, row_key=row_key_column(row_key), seed=seed)
+    changed.drop(FLAG, DAY, ERASED).write.mode("append").parquet(f"{root}/{CHANGES}")
+
+
+def settle_changes(spark: SparkSession, root: str, *, key: str = "uuid", **kw) -> dict:
+    """Replace the days that hold rows of recorded subjects in clear, as `replace_in_place` does, and set the changes aside."""
+    if not path_exists(spark, f"{root}/_erasure_ledger"):
+        return {}
+    summary = replace_in_place(spark, root, _recorded_subjects(spark, root, key), event_key=key, **kw)
+    if path_exists(spark, f"{root}/{CHANGES}"):
+        rename(spark, f"{root}/{CHANGES}", f"{summary['replaced_folder']}/{CHANGES}")
+    return summary
 
 
 def read_stored(spark: SparkSession, root: str) -> DataFrame:
-    """The live stored dataset, without its day partition and marker columns."""
-    return spark.read.parquet(root).drop(DAY, ERASED)
+    """The live stored dataset as changed so far, without its day partition and marker columns."""
+    stored = spark.read.parquet(root)
+    columns = [c for c in stored.columns if c not in (DAY, ERASED)]
+    if not path_exists(spark, f"{root}/{CHANGES}"):
+        return stored.select(*columns)
+    changes = spark.read.parquet(f"{root}/{CHANGES}").select(*PLACE, F.struct(*columns).alias("_new"))
+    new = F.col("_new")
+    return _with_place(stored).join(changes, list(PLACE), "left").select(
+        *[F.when(new.isNotNull(), new.getField(c)).otherwise(F.col(c)).alias(c) for c in columns])
 
 
 def store_by_day(events: DataFrame, root: str, time_col: str = "event_ts") -> None:

@@ -13,9 +13,9 @@
   is one row per hour, which stays small.  Each micro-batch's updated hours
   are written idempotently under their batch id and the latest value per hour
   wins when read.
-* `apply_request_stream`: erasure requests arriving as a stream; each batch's
-  new subjects (those not in the durable ledger) are applied to the stored,
-  day-partitioned events in place, exactly once per subject.
+* `apply_request_stream`: erasure requests arriving as a stream; each batch
+  writes the anonymized rows of its new subjects to the stored, day-partitioned
+  events, and the days they lie in are replaced once, after the last batch.
 
 Every query runs with `availableNow`, processing what has landed and stopping;
 started again, it resumes from its checkpoint.
@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from fieldveil.functions.draws import row_key_column
 from fieldveil.operators.rewrite import FLAG, anonymize_fields
 from fieldveil.operators.subjects import flag_subjects, subject_ids
-from fieldveil.plans.inplace import merge_erasure
+from fieldveil.plans.inplace import settle_changes, update_rows
 from fieldveil.session import log, path_exists
 from fieldveil.sources.json_lines import CORRUPT, parse_json_text
 from fieldveil.sources.schemas import DECLARED_EVENT, SEVEN_FIELDS
@@ -121,15 +121,16 @@ def apply_request_stream(spark: SparkSession, landing: str, stored_root: str, ch
                          fields: Sequence[str] = SEVEN_FIELDS, max_files_per_trigger: int = 1) -> None:
     """Apply erasure requests as they land to the day-partitioned events at `stored_root`.
 
-    Each micro-batch's distinct non-null ids, minus those already in the
-    ledger, are anonymized in place (`merge_erasure`); the ledger and the
-    per-day run markers make a replayed batch a no-op.
+    Each micro-batch records its distinct non-null ids and writes the anonymized version of their rows (`update_rows`),
+    which `read_stored` shows from then on.  When all landed requests are applied, the days that still hold the old
+    rows are replaced (`settle_changes`).  A replayed batch finds its rows done, and a stop before the days are
+    replaced is made good by the next run.
     """
     requests = spark.readStream.schema(REQUESTS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        subjects = subject_ids(batch, "uuid")
-        summary = merge_erasure(spark, stored_root, subjects, fields=fields)
-        log.info("request batch %s applied: %d days swapped", batch_id, len(summary.get("swapped", [])))
+        update_rows(spark, stored_root, subject_ids(batch, "uuid"), fields=fields)
+        log.info("request batch %s applied", batch_id)
 
     _run(requests.writeStream.foreachBatch(apply), checkpoint, "requests")
+    settle_changes(spark, stored_root, fields=fields)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import json
 import os
+import pathlib
 import tempfile
 
 import pytest
@@ -16,6 +17,7 @@ from fieldveil.operators.subjects import subject_ids
 from fieldveil.plans import audits, erasure, inplace, outputs, raw
 from fieldveil.plans.tables import requested_subjects, user_events
 from fieldveil.sources.schemas import SEVEN_FIELDS
+from fieldveil.streaming import erasure as streams
 
 
 def _subjects_set(spark, d):
@@ -188,6 +190,49 @@ def test_repeated_growing_and_late_requests_hash_once(spark):
     _hashed_once(spark, root, events.union(late), "AB")
 
 
+def test_updates_write_only_changed_rows_until_they_are_settled(spark):
+    root, events = _small_store(spark)
+    again = events.where("uuid = 'A'").withColumn("event_date", F.to_date("event_ts"))
+    again.write.mode("append").partitionBy("event_date").parquet(root)  # rows that come twice
+    events = events.union(again.drop("event_date"))
+    files = {path: path.read_bytes() for path in pathlib.Path(root).glob("event_date=*/*")}
+
+    def check(rows, users):
+        expected = sorted((r.event_id, H(r.email) if r.uuid in users else r.email) for r in rows.collect())
+        assert sorted((r.event_id, r.email) for r in inplace.read_stored(spark, root).collect()) == expected
+
+    for ids, users, written in ((["A"], "A", 4), (["A"], "A", 4), (["B", "A"], "AB", 6)):
+        inplace.update_rows(spark, root, _subjects(spark, *ids), fields=["email"])
+        check(events, users)
+        assert spark.read.parquet(f"{root}/_changes").count() == written
+    assert files == {path: path.read_bytes() for path in pathlib.Path(root).glob("event_date=*/*")}
+    late = spark.createDataFrame([(99, "A", "late@example.com", datetime.datetime(2026, 1, 1, 13))], events.schema)
+    late.write.mode("append").parquet(f"{root}/event_date=2026-01-01")
+    for swapped in (2, 0):
+        assert len(inplace.settle_changes(spark, root, fields=["email"])["swapped"]) == swapped
+        check(events.union(late), "AB")
+    assert not os.path.exists(f"{root}/_changes")
+    live = spark.read.parquet(root).where("uuid IN ('A', 'B')")
+    assert live.where("email LIKE '%@%'").isEmpty() and live.count() == 7
+
+
+@pytest.mark.parametrize("name", ["update_rows", "settle_changes"])
+def test_request_stream_stopped_in_a_batch_or_before_settling_goes_on(spark, monkeypatch, name):
+    root, events = _small_store(spark)
+    landing = f"{root}_landing"
+    for ids in ("A", "B"):  # requests made up for the test, a file for each batch
+        row = [(1, ids, None, datetime.datetime(2026, 1, 3), "web", "new")]
+        spark.createDataFrame(row, streams.REQUESTS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    monkeypatch.setattr(streams, name, None)
+    with pytest.raises(Exception, match="NoneType"):
+        streams.apply_request_stream(spark, landing, root, f"{root}_checkpoint", fields=["email"])
+    monkeypatch.undo()
+    _hashed_once(spark, root, events, "" if name == "update_rows" else "AB")
+    streams.apply_request_stream(spark, landing, root, f"{root}_checkpoint", fields=["email"])
+    _hashed_once(spark, root, events, "AB")
+    assert spark.read.parquet(root).where("uuid < 'C' AND email LIKE '%@%'").isEmpty()
+
+
 def test_merge_twice_changes_nothing(spark, sf001):
     root = tempfile.mkdtemp(prefix="merge-") + "/events"
     inplace.store_by_day(user_events(spark, sf001), root)
