@@ -6,6 +6,7 @@ import datetime
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldveil.sources import stored_files
 from fieldveil.streaming import rolling
@@ -65,6 +66,30 @@ def test_store_is_clean_after_each_delivery(spark, tmp_path):
     assert not left
 
 
+@pytest.mark.parametrize("scattered", [False, True])
+def test_each_stored_file_gets_one_new_version(spark, tmp_path, monkeypatch, scattered):
+    """Files of several row groups, which Spark would split, and changes that deal a file's rows to several tasks."""
+    root, size = f"{tmp_path}/store", "spark.sql.files.maxPartitionBytes"
+    rows = spark.range(0, 60_000, 1, 3).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    rows.write.option("parquet.block.size", 200_000).option("parquet.page.size.row.check.min", 10).parquet(root)
+    files = sorted(path.name for path in (tmp_path / "store").glob("part-*"))
+    shuffles, repartition = [], type(rows).repartition
+    monkeypatch.setattr(type(rows), "repartition", lambda *args: shuffles.append(args) or repartition(*args))
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100k")
+    try:
+        changed = stored_files.rewrite_files(
+            spark, root, lambda stored: stored.where("id % 5 = 0"),
+            lambda stored: (stored.repartition(4, "id") if scattered else stored).withColumn("text", F.lit("gone")))
+        assert spark.conf.get(size) == "100k"
+    finally:
+        spark.conf.set(size, before)
+    assert len(shuffles) == (2 if scattered else 0)
+    assert changed == 3 and sorted(path.name for path in (tmp_path / "store").glob("part-*")) == files
+    stored = spark.read.parquet(root)
+    assert stored.where("text = 'gone'").distinct().count() == stored.count() == 60_000
+
+
 @pytest.mark.parametrize("owner, name", [(rolling, "rewrite_files"), (stored_files, "replace_files"), (stored_files, "copy_over"),
                                          (rolling, "log")])
 def test_a_stopped_stream_goes_on(spark, tmp_path, monkeypatch, owner, name):
