@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,33 +102,45 @@ def run_job(spark: SparkSession, spec: JobSpec) -> dict:
     with timed("erasure job") as clock:
         events = _read(spark, spec.events_path, spec.input_format, spec.multiline, spec.events_schema,
                        spec.provenance_col)
-        quarantine = spec.quarantine_path or f"{spec.output_path.rstrip('/')}_quarantine"
-        if spec.input_format == "json" and (CORRUPT in events.columns or spec.events_schema is not None):
-            events.where(~_well_formed(events)).write.mode("errorifexists").parquet(quarantine)
-            events = drop_malformed(events)
-        ids = _read(spark, spec.subjects_path, spec.input_format, spec.multiline)
-        subjects = subject_ids(ids, spec.subject_key, sample_fraction=spec.sample_fraction, seed=spec.seed)
-        flagged = flag_subjects(events, subjects, event_key=spec.event_key, subject_key=spec.subject_key)
-        out = anonymize_fields(flagged, spec.fields, encoding=spec.encoding, seed=spec.seed,
-                               row_key=row_key_column(spec.row_key), unmatched=spec.unmatched,
-                               skip_falsy_nested=spec.skip_falsy_nested, json_columns=spec.json_columns)
-        counts = (F.count(F.lit(1)).alias("events_read"), F.count(FLAG).alias("events_flagged"))
-        observed, obs = _observe(out, counts)
-        result = observed.drop(FLAG)
-        if JSON_OK in result.columns:
-            out.where(~F.col(JSON_OK)).drop(FLAG, JSON_OK).write.mode("errorifexists").parquet(f"{quarantine}_json_text")
-            result = result.where(F.col(JSON_OK)).drop(JSON_OK)
-        result.write.mode("errorifexists").format(spec.output_format).save(spec.output_path)
-        typed = [f for f in spec.fields if f.split(".")[0].strip() not in spec.json_columns]
-        preview = preview_examples(out, typed, key_col=spec.row_key[0] if spec.row_key else spec.event_key,
-                                   id_col=spec.event_key, n=spec.preview_rows, values=True,
-                                   also=(spec.provenance_col,) if spec.provenance_col else ())
+        if spec.input_format == "json":
+            # Parsing costs more than all else; the quarantine, the result and the preview share it.
+            events = events.persist(StorageLevel.DISK_ONLY)
+        try:
+            obs, preview = _write_job(spark, spec, events)
+        finally:
+            events.unpersist()
     report = dict(obs.get) if obs is not None else {}
     report["seconds"] = clock["seconds"]
     log.info("erasure report: %s", report)
     return {"report": report, "preview": preview}
 
 
+def _write_job(spark: SparkSession, spec: JobSpec, events: DataFrame) -> tuple[Observation, DataFrame]:
+    """Write the quarantine and the result; returns the counts of the result and its preview."""
+    quarantine = spec.quarantine_path or f"{spec.output_path.rstrip('/')}_quarantine"
+    if spec.input_format == "json" and (CORRUPT in events.columns or spec.events_schema is not None):
+        events.where(~_well_formed(events)).write.mode("errorifexists").parquet(quarantine)
+        events = drop_malformed(events)
+    ids = _read(spark, spec.subjects_path, spec.input_format, spec.multiline)
+    subjects = subject_ids(ids, spec.subject_key, sample_fraction=spec.sample_fraction, seed=spec.seed)
+    flagged = flag_subjects(events, subjects, event_key=spec.event_key, subject_key=spec.subject_key)
+    out = anonymize_fields(flagged, spec.fields, encoding=spec.encoding, seed=spec.seed,
+                           row_key=row_key_column(spec.row_key), unmatched=spec.unmatched,
+                           skip_falsy_nested=spec.skip_falsy_nested, json_columns=spec.json_columns)
+    counts = (F.count(F.lit(1)).alias("events_read"), F.count(FLAG).alias("events_flagged"))
+    observed, obs = _observe(out, counts)
+    result = observed.drop(FLAG)
+    if JSON_OK in result.columns:
+        out.where(~F.col(JSON_OK)).drop(FLAG, JSON_OK).write.mode("errorifexists").parquet(f"{quarantine}_json_text")
+        result = result.where(F.col(JSON_OK)).drop(JSON_OK)
+    result.write.mode("errorifexists").format(spec.output_format).save(spec.output_path)
+    typed = [f for f in spec.fields if f.split(".")[0].strip() not in spec.json_columns]
+    preview = preview_examples(out, typed, key_col=spec.row_key[0] if spec.row_key else spec.event_key,
+                               id_col=spec.event_key, n=spec.preview_rows, values=True,
+                               also=(spec.provenance_col,) if spec.provenance_col else ())
+    return obs, preview
+
+
 def _well_formed(df: DataFrame):
     if CORRUPT in df.columns:
         return F.col(CORRUPT).isNull()
@@ -135,6 +148,5 @@ def _well_formed(df: DataFrame):
 
 
 def _observe(df: DataFrame, exprs):
-    from pyspark.sql import Observation
     obs = Observation("erasure_counts")
     return df.observe(obs, *exprs), obs

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from compare import normalized
 from fieldveil import JobSpec, run_job, subject_ids
 from fieldveil.functions.hashing import sha256_hex_py as H
-from fieldveil.plans import erasure
+from fieldveil.operators.preview import preview_examples
+from fieldveil.plans import erasure, job
 from fieldveil.plans.inplace import read_stored, store_by_day
 from fieldveil.plans.tables import requested_subjects, user_events
 from fieldveil.sources.files import read_json_files
@@ -95,6 +96,21 @@ def test_whole_job_from_json_files(spark):
     assert "filename" in result["preview"].columns
 
 
+def test_job_parses_its_events_once_and_keeps_nothing(spark, monkeypatch, tmp_path):
+    root, plans = _events_folder(), []
+
+    def planned(out, *args, **kw):
+        plans.append(out._jdf.queryExecution().executedPlan().toString())
+        return preview_examples(out, *args, **kw)
+
+    monkeypatch.setattr(job, "preview_examples", planned)
+    kept = set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+    run_job(spark, JobSpec(f"{root}/*", f"{root}/../requests-{os.path.basename(root)}", f"{tmp_path}/out", fields=("email",),
+                           events_schema=event_schema("event_id", "uuid", "email")))
+    assert len(plans) == 1 and "InMemoryTableScan" in plans[0]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs().keySet()) <= kept
+
+
 def _land(spark, df, folder: str, name: str) -> None:
     tmp = tempfile.mkdtemp(prefix="landing-tmp-")
     df.coalesce(1).write.mode("overwrite").parquet(tmp + "/x")
