@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fieldveil.llm.components import component_labels
-from fieldveil.llm.frames import documents, packed, stored, unpacked
+from fieldveil.llm.frames import documents, free, packed, stored, unpacked
 
 #: Bits of the parity of small sets; larger sets have at least one for each shingle, always a power of two.
 PARITY_BITS = 1024
@@ -203,8 +203,8 @@ def _unconnected(pairs: DataFrame, labels: DataFrame | None) -> DataFrame:
     return pairs.where(F.coalesce("a_label", "a") != F.coalesce("b_label", "b")).select("a", "b")
 
 
-def _open_groups(groups: DataFrame, labels: DataFrame | None, sets: DataFrame) -> DataFrame:
-    """The groups whose members are not all connected, with what their comparison needs."""
+def _open_groups(groups: DataFrame, labels: DataFrame | None, sets: DataFrame, first: int) -> DataFrame:
+    """The groups whose members are not all connected, with what comparing those of rank `first` and more needs."""
     label = F.col("id")
     if labels is not None:
         groups, label = groups.join(labels, "id", "left"), F.coalesce("label", "id")
@@ -212,7 +212,7 @@ def _open_groups(groups: DataFrame, labels: DataFrame | None, sets: DataFrame) -
     groups = groups.select("word", "id", "rank", label.alias("label"))
     groups = groups.withColumns({"low": F.min("label").over(same), "high": F.max("label").over(same),
                                  "members": F.count("*").over(same)})
-    return (groups.where("low != high and members > 2").join(sets, "id")
+    return (groups.where(f"low != high and members > {first}").join(sets, "id")
             .select("word", "id", "rank", "label", "n_shingles", "parity"))
 
 
@@ -236,9 +236,16 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_colum
     classes = stored(sketched.where("n_shingles > 0 and id is not null").groupBy("digest").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("spare").alias("spare"),
         F.first("words").alias("words"), F.first("parity").alias("parity")), "sketch-classes")
+    # Sketches take more room than the texts, so each step keeps only the columns that later ones read.
+    sizes = stored(sketched.select("id", "n_shingles", "digest"), "sketch-sizes")
+    free(sketched)
     groups = stored(_groups(classes), "sketch-groups")
-    texts = stored(docs.join(groups.select("id").distinct(), "id").dropDuplicates(["id"]), "sketch-texts")
-    sets = classes.select("id", "n_shingles", "parity")
+    members = stored(classes.select("digest", "id"), "sketch-members")
+    # Stored by themselves, the ids show how few they are, so the texts need not be shuffled to find them.
+    grouped = stored(groups.select("id").distinct(), "sketch-ids")
+    sets = stored(classes.select("id", "n_shingles", "parity").join(grouped, "id"), "sketch-sets")
+    free(classes)
+    texts = stored(docs.join(grouped, "id").dropDuplicates(["id"]), "sketch-texts")
 
     firsts = stored(_first_pairs(groups, sets, percent), "sketch-pairs")
     links, labels = None, None
@@ -248,24 +255,29 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80, id_colum
         elif last == 1:
             pairs = _unconnected(firsts, labels)
         else:
-            groups_left = stored(_open_groups(groups, labels, sets), "sketch-groups")
+            groups_left = stored(_open_groups(groups, labels, sets, first), "sketch-groups")
             if not groups_left.head(1):
+                free(groups_left)
                 break
             pairs = _further_pairs(groups_left, first, last, percent)
         for side in ("b", "a"):
             pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"{side}_text")), side)
         found = stored(pairs.where(_overlapping(length, percent)("a_text", "b_text"))
                        .select(F.col("a").alias("high"), F.col("b").alias("low")), "sketch-links", rows_at_once=1000)
+        if last > 1:
+            free(groups_left)
         if found.head(1):
             links = found if links is None else links.unionByName(found)
             labels = stored(component_labels(links), "sketch-labels")
 
-    members = classes.select("digest", "id")
+    found = members.withColumnRenamed("id", "found")
     if labels is not None:
-        members = members.join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("id"))
-    found = sketched.select("id", "n_shingles", "digest").join(members.withColumnRenamed("id", "found"), "digest", "left")
+        found = members.join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("found"))
+    found = sizes.join(found, "digest", "left")
     component = F.when(F.col("id").isNull() | (F.col("n_shingles") == 0), F.col("id")).otherwise(F.col("found"))
-    return found.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"))
+    linked = stored(found.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id")), "near-copies")
+    free(sizes, groups, members, grouped, sets, texts, firsts)
+    return linked
 
 
 def keep_one_of_each_group(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -273,7 +285,7 @@ def keep_one_of_each_group(docs: DataFrame, length: int = 5, percent: int = 80)
 
     Rows without an id all stay; of rows that repeat an id one stays.
     """
-    linked = stored(link_documents(docs, length, percent), "near-copies").where("doc_id is not null")
+    linked = link_documents(docs, length, percent).where("doc_id is not null")
     ids = linked.groupBy("doc_id").agg(F.min("component_id").alias("kept"), F.count("*").alias("times"))
     gone, repeated = ids.where("kept != doc_id").select("doc_id"), ids.where("kept = doc_id and times > 1").select("doc_id")
     rows = packed(docs).withColumn("doc_id", F.col("row.doc_id")).join(gone, "doc_id", "left_anti")

@@ -1,5 +1,6 @@
 """Links and components against a comparison of all pairs."""
 
+import os
 import random
 from collections import Counter
 
@@ -109,6 +110,14 @@ def test_one_of_each_group_stays(spark):
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "4", "8", "9", "None"]
 
 
+def test_sketches_go_when_the_links_are_known(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fieldveil.llm.frames.run_dir", lambda spark, name: f"{tmp_path}/{name}-{len(os.listdir(tmp_path))}")
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(short_texts(50))], SCHEMA)
+    assert jaccard_join.link_documents(docs).count() == docs.count()
+    left = {name.rsplit("-", 1)[0] for name in os.listdir(tmp_path)}
+    assert "near-copies" in left and left <= {"near-copies", "sketch-links", "sketch-labels", "links"}
+
+
 def test_empty_table(spark):
     assert jaccard_join.link_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
